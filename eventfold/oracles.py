@@ -1,0 +1,3 @@
+"""DuckDB SQL that states what some queries return, used as checks."""
+
+ORACLE_SQL: dict[str, str] = {}
