@@ -24,7 +24,7 @@ from eventfold.operators.contexts import (
     context_column_map,
     resource_from_columns,
 )
-from eventfold.operators import diagnostics, reports
+from eventfold.operators import analytics, diagnostics, reports
 from eventfold.operators.dedupe import KEEP, dedupe_ranked
 from eventfold.operators.normalize import normalize_source, passthrough_schema
 from eventfold.operators.rules import (
@@ -53,12 +53,18 @@ _lock = threading.Lock()
 _built: dict[tuple[str, str], tuple[str, str]] = {}
 
 
-def _scale_tag(root: str) -> str:
+def scale_tag(root: str) -> str:
+    """A short name for the input folder, used to keep job outputs apart."""
     return os.path.basename(root.rstrip("/")) or "root"
 
 
 def _dir(spark: SparkSession, job: str, root: str) -> str:
-    return job_dir(spark, _scale_tag(root), job)
+    return job_dir(spark, scale_tag(root), job)
+
+
+def canonical_base_path(spark: SparkSession, root: str) -> str:
+    """Where the full migration of ``root`` keeps its base table."""
+    return _dir(spark, "canonical", root) + "/base"
 
 
 def canonical_build(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, MigrationInputs]:
@@ -461,3 +467,36 @@ def report_unused_aliases(spark: SparkSession, root: str) -> DataFrame:
     inputs = load_inputs(spark, root)
     aliases = spark.read.parquet(table_path(root, "column_aliases"))
     return diagnostics.report_unused_aliases(spark, read_sources(spark, inputs.sources), aliases)
+
+
+# ---- analytics -------------------------------------------------------------
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors per day and app."""
+    return analytics.approx_daily_visitors(canonical_events(spark, root))
+
+
+def approx_arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and tail arrival delays per relation."""
+    return analytics.approx_arrival_delay_quantiles(canonical_events(spark, root))
+
+
+def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per device with 30-minute inactivity gaps."""
+    return analytics.sessionize_events(canonical_events(spark, root))
+
+
+def stitch_user_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Device ids joined into identities through shared user ids."""
+    return analytics.stitch_user_identities(spark, canonical_events(spark, root))
+
+
+def suggest_event_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed event names for relations no rule covers."""
+    _, events, inputs = canonical_build(spark, root)
+    matched = winning_rules(_relations(inputs, spark), inputs.rules.event_rules)
+    return analytics.suggest_event_rules(events, matched)
+
+
+def detect_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose per-schema event volume departs from the trailing median."""
+    return analytics.detect_volume_anomalies(canonical_events(spark, root))

@@ -150,3 +150,53 @@ def migrate(spark: SparkSession, inputs: MigrationInputs, base_path: str, events
                            time_range=time_range, source_frames=source_frames), base_path)
     return build_final_table(spark, base_path, inputs.rules, inputs.spec, events_path,
                              relations=inputs.relations, mode=mode, null_ids=null_ids, inline=inline)
+
+
+# ---- incremental and partial rebuilds ----------------------------------------
+def migrate_increment(spark: SparkSession, inputs: MigrationInputs, new_frames: dict, events_path: str,
+                      staging_dir: str) -> DataFrame:
+    """Migrate newly arrived source rows and append the events the table lacks.
+
+    The increment is migrated on its own (base and final stage written under
+    ``staging_dir``), then only events whose id is not yet in the table at
+    ``events_path`` are appended; stored rows never change.  Rerunning the
+    same increment adds nothing.
+    """
+    from eventfold.sources.sinks import append_new_events
+    staged = migrate(spark, inputs, f"{staging_dir}/base", f"{staging_dir}/events", source_frames=new_frames)
+    return append_new_events(staged, events_path)
+
+
+def rebuild_days(spark: SparkSession, base_path: str, rules: RuleTables, spec: MigrationSpec,
+                 partitioned_path: str, days, relations: list[str] | None = None,
+                 keys=("source_relation",)) -> DataFrame:
+    """Re-migrate the events of ``days`` and overwrite only those day partitions.
+
+    Deduplication stays global: every id that has any base row on one of the
+    days is deduplicated over *all* of its base rows, and the winners dated on
+    those days replace the partitions.  Ids with no row on the days cannot
+    win there, so the rest of the base is never shuffled.
+    """
+    from eventfold.sources.sinks import rebuild_days as overwrite_partitions
+    from eventfold.sources.sinks import utc_date
+    base = spark.read.parquet(base_path)
+    wanted = [F.lit(d).cast("date") for d in days]
+    touched = (base.where(utc_date(F.col("derived_tstamp")).isin(*wanted))
+                   .select(F.col("event_id").alias("_touched")).distinct())
+    subset = base.join(touched, base["event_id"].eqNullSafe(touched["_touched"]), "left_semi")
+    rebuilt = final_stage(spark, subset, rules, spec, relations)
+    return overwrite_partitions(rebuilt, partitioned_path, days, keys)
+
+
+def inline_payloads(spark: SparkSession, mapping: dict[str, dict[str, str]], contexts: list[str]) -> DataFrame:
+    """Inline payloads as one row per relation with an ``inline_<context>`` column each.
+
+    Relations are matched ignoring case; when a relation appears more than
+    once, its first entry wins.
+    """
+    seen: dict[str, dict[str, str]] = {}
+    for relation, payloads in mapping.items():
+        seen.setdefault(relation.strip().lower(), payloads)
+    rows = [(rel, *[payloads.get(c) for c in contexts]) for rel, payloads in seen.items()]
+    schema = "source_relation string" + "".join(f", inline_{c} string" for c in contexts)
+    return spark.createDataFrame(rows, schema)
