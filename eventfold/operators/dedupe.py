@@ -40,10 +40,24 @@ def content_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
     return F.xxhash64(*parts)
 
 
+NO_RANK = 2_147_483_647
+
+
+def rank_key(df: DataFrame) -> Column:
+    """The dedupe precedence of a ranked row as one orderable struct (smaller wins).
+
+    Used both as the window order of the batch dedupe and as the ``min_by``
+    key of the streaming upsert, so both keep the same row.
+    """
+    return F.struct(
+        F.coalesce(F.col("relation_rank"), F.lit(NO_RANK)).alias("relation_rank"),
+        F.col("collector_tstamp").isNull().alias("no_collector_time"),
+        F.col("collector_tstamp").alias("collector_tstamp"),
+        content_hash(df, exclude=("relation_rank",)).alias("row_hash"))
+
+
 def rank_order() -> list[Column]:
-    return [F.col("relation_rank").asc_nulls_last(),
-            F.col("collector_tstamp").asc_nulls_last(),
-            F.col("_row_hash").asc()]
+    return [F.col("_rank_key").asc()]
 
 
 def dedupe_ranked(df: DataFrame, null_ids: str = COLLAPSE) -> DataFrame:
@@ -53,7 +67,7 @@ def dedupe_ranked(df: DataFrame, null_ids: str = COLLAPSE) -> DataFrame:
     ``null_ids="keep"``: every NULL-id row is its own group and survives; the
     group key gets a per-row id so these rows also spread over partitions.
     """
-    df = df.withColumn("_row_hash", content_hash(df, exclude=("relation_rank",)))
+    df = df.withColumn("_rank_key", rank_key(df))
     keys = [F.col("event_id")]
     if null_ids == KEEP:
         df = df.withColumn("_null_row", F.when(F.col("event_id").isNull(), F.monotonically_increasing_id()))
@@ -62,5 +76,5 @@ def dedupe_ranked(df: DataFrame, null_ids: str = COLLAPSE) -> DataFrame:
         raise ValueError(f"unknown null_ids mode {null_ids!r}")
     w = Window.partitionBy(*keys).orderBy(*rank_order())
     kept = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return kept.drop("_rn", "_row_hash", "_null_row")
+    return kept.drop("_rn", "_rank_key", "_null_row")
 
