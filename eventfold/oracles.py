@@ -1,3 +1,150 @@
-"""DuckDB SQL that states what some queries return, used as checks."""
+"""DuckDB SQL stating what some queries return, over the tables as views.
 
-ORACLE_SQL: dict[str, str] = {}
+The rule queries are stated in full.  The volume and classification reports
+are stated over an independent SQL deduplication (``canonical_names.sql``)
+that keeps only the columns these reports read.  Reports on context columns
+have no entry: their values are variants, compared in the Spark tests.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL = Path(__file__).with_name("sql")
+
+
+def _read(name: str) -> str:
+    return (_SQL / name).read_text()
+
+
+WINNING_RULES = _read("winning_rules.sql")
+CANONICAL_NAMES = WINNING_RULES + ",\n" + _read("canonical_names.sql")
+
+MATCH_EVENT_RULES = WINNING_RULES + """
+SELECT r.source_relation, h.snowplow_event, h.source_pattern, h.priority
+FROM rels r LEFT JOIN hits h ON h.source_relation = r.source_relation AND h.rule_rank = 1
+"""
+
+REPORT_RULE_CONFLICTS = WINNING_RULES + """
+SELECT source_relation, rule_rank, snowplow_event, source_pattern, priority FROM hits
+"""
+
+RANK_CONDITIONAL_RULES = """
+SELECT lower(table_schema || '.' || table_name) AS relation_key, context_type,
+       CAST(row_number() OVER (PARTITION BY lower(table_schema || '.' || table_name), context_type
+            ORDER BY rule_order NULLS LAST, condition_field NULLS LAST, condition_value NULLS LAST,
+                     context_data NULLS LAST, condition_operator NULLS LAST) AS INTEGER) AS rule_rank,
+       condition_field, condition_operator, condition_value, context_data
+FROM conditional_context_rules WHERE is_active IS TRUE
+"""
+
+ATTACH_STATIC_CONTEXTS = """
+WITH rels(source_relation) AS (
+    VALUES ('web.pages'), ('web.tracks'), ('web.cta_click'), ('web.email_submit'),
+           ('ios.screens'), ('android.app_error'), ('server.identifies')
+),
+s AS (
+    SELECT lower(table_schema || '.' || table_name) AS relation_key, context_type, context_data
+    FROM static_context_rules WHERE is_active IS TRUE
+)
+SELECT r.source_relation,
+       min(context_data) FILTER (WHERE context_type = 'ui_element') AS static_ui_element,
+       min(context_data) FILTER (WHERE context_type = 'email_list') AS static_email_list,
+       min(context_data) FILTER (WHERE context_type = 'resource') AS static_resource
+FROM rels r LEFT JOIN s ON s.relation_key = r.source_relation
+GROUP BY r.source_relation
+"""
+
+SELECT_SOURCES = """
+SELECT source_relation FROM (VALUES ('web.pages'), ('web.tracks'), ('web.cta_click'), ('web.email_submit'),
+       ('ios.screens'), ('android.app_error'), ('server.identifies')) AS t(source_relation)
+"""
+
+REPORT_CLASSIFICATION = CANONICAL_NAMES + """
+SELECT source_relation, original_event_name, event, count(*) AS event_count
+FROM canonical GROUP BY ALL ORDER BY source_relation, original_event_name
+"""
+
+REPORT_TOP_EVENTS = CANONICAL_NAMES + """
+SELECT source_relation, original_event_name, event, count(*) AS event_count
+FROM canonical GROUP BY ALL ORDER BY event_count DESC, source_relation, original_event_name, event
+"""
+
+RECONCILE_COUNTS = CANONICAL_NAMES + """,
+b AS (SELECT source_relation, count(*) AS base_rows, count(DISTINCT event_id) AS base_distinct_ids,
+             count(*) FILTER (WHERE event_id IS NULL) AS base_null_ids FROM base GROUP BY 1),
+f AS (SELECT source_relation, count(*) AS final_rows FROM canonical GROUP BY 1)
+SELECT coalesce(b.source_relation, f.source_relation) AS source_relation,
+       coalesce(base_rows, 0) AS base_rows, coalesce(base_distinct_ids, 0) AS base_distinct_ids,
+       coalesce(base_null_ids, 0) AS base_null_ids, coalesce(final_rows, 0) AS final_rows,
+       coalesce(base_rows, 0) - coalesce(final_rows, 0) AS rows_removed
+FROM b FULL OUTER JOIN f ON b.source_relation IS NOT DISTINCT FROM f.source_relation
+"""
+
+REPORT_SOURCE_VOLUME = CANONICAL_NAMES + """
+SELECT split_part(source_relation, '.', 1) AS source_schema, count(*) AS row_count,
+       min(derived_tstamp) AS earliest_event, max(derived_tstamp) AS latest_event
+FROM canonical GROUP BY 1 ORDER BY row_count DESC, source_schema
+"""
+
+REPORT_SCALE = CANONICAL_NAMES + """
+SELECT 'Current Scale' AS scale_level, count(*) AS total_rows,
+       count(DISTINCT source_relation) AS unique_sources,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS measured_at
+FROM canonical
+"""
+
+REPORT_HEALTH = CANONICAL_NAMES + """
+SELECT 'Production Migration' AS status, count(*) AS total_events,
+       count(DISTINCT CAST(derived_tstamp AT TIME ZONE 'UTC' AS DATE)) AS days_of_data,
+       min(derived_tstamp) AS earliest_event, max(derived_tstamp) AS latest_event,
+       count(DISTINCT source_relation) AS total_sources,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS check_time
+FROM canonical
+"""
+
+REPORT_DAILY_QUALITY = CANONICAL_NAMES + """
+SELECT timezone('UTC', date_trunc('day', derived_tstamp AT TIME ZONE 'UTC')) AS event_date,
+       count(*) AS daily_events, count(DISTINCT source_relation) AS unique_sources_per_day,
+       count(*) FILTER (WHERE event_id IS NULL) AS null_event_ids
+FROM canonical
+WHERE derived_tstamp >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+GROUP BY 1 ORDER BY event_date DESC LIMIT 30
+"""
+
+REPORT_EVENT_TIME_ANOMALIES = CANONICAL_NAMES + """
+SELECT source_relation, count(*) AS events,
+       count(*) FILTER (WHERE derived_tstamp IS NULL) AS null_time,
+       count(*) FILTER (WHERE derived_tstamp < TIMESTAMPTZ '2023-01-01 00:00:00+00') AS before_span,
+       count(*) FILTER (WHERE epoch_us(derived_tstamp) - epoch_us(collector_tstamp) > 86400000000) AS after_receipt,
+       count(*) FILTER (WHERE derived_tstamp >= TIMESTAMPTZ '2025-01-01 00:00:00+00') AS future_of_span
+FROM canonical GROUP BY 1
+"""
+
+REPORT_ARRIVAL_DELAY = CANONICAL_NAMES + """,
+d AS (SELECT source_relation, epoch_us(collector_tstamp) - epoch_us(derived_tstamp) AS us FROM canonical)
+SELECT source_relation,
+       CASE WHEN us IS NULL THEN 'unknown' WHEN us < 0 THEN 'negative'
+            WHEN us < 60000000 THEN '<1m' WHEN us < 3600000000 THEN '1m-1h'
+            WHEN us < 86400000000 THEN '1h-1d' WHEN us < 604800000000 THEN '1d-7d'
+            WHEN us < 2592000000000 THEN '7d-30d' ELSE '>=30d' END AS delay_bucket,
+       count(*) AS events
+FROM d GROUP BY ALL
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "select_sources": SELECT_SOURCES,
+    "match_event_rules": MATCH_EVENT_RULES,
+    "report_rule_conflicts": REPORT_RULE_CONFLICTS,
+    "rank_conditional_rules": RANK_CONDITIONAL_RULES,
+    "attach_static_contexts": ATTACH_STATIC_CONTEXTS,
+    "report_classification": REPORT_CLASSIFICATION,
+    "report_top_events": REPORT_TOP_EVENTS,
+    "reconcile_counts": RECONCILE_COUNTS,
+    "report_source_volume": REPORT_SOURCE_VOLUME,
+    "report_scale": REPORT_SCALE,
+    "report_health": REPORT_HEALTH,
+    "report_daily_quality": REPORT_DAILY_QUALITY,
+    "report_event_time_anomalies": REPORT_EVENT_TIME_ANOMALIES,
+    "report_arrival_delay": REPORT_ARRIVAL_DELAY,
+}
