@@ -110,7 +110,7 @@ def rule_conflicts(relations: DataFrame, event_rules: DataFrame) -> DataFrame:
 def match_event_rules(relations: DataFrame, event_rules: DataFrame) -> DataFrame:
     """The winning rule per relation; all-NULL rule columns when none applies."""
     best = rule_conflicts(relations, event_rules).where("rule_rank = 1").drop("rule_rank")
-    return relations.join(best, "source_relation", "left").select(
+    return relations.join(F.broadcast(best), "source_relation", "left").select(
         "source_relation", "snowplow_event", "source_pattern", "priority")
 
 
@@ -186,12 +186,13 @@ def relation_plan(relations: DataFrame, rules: RuleTables, spec: MigrationSpec,
     statics = static_payloads(rules.static_rules, static_ctx).withColumnRenamed("relation_key", "source_relation")
     conds = conditional_rule_arrays(rules.conditional_rules, rule_ctx).withColumnRenamed(
         "relation_key", "source_relation")
-    plan = plan.join(statics, "source_relation", "left").join(conds, "source_relation", "left")
+    plan = (plan.join(F.broadcast(statics), "source_relation", "left")
+                .join(F.broadcast(conds), "source_relation", "left"))
     for c in rule_ctx:
         plan = plan.withColumn(f"cond_{c}", F.coalesce(F.col(f"cond_{c}"), F.array().cast(
             conds.schema[f"cond_{c}"].dataType)))
     if inline is not None:
-        plan = plan.join(inline, "source_relation", "left")
+        plan = plan.join(F.broadcast(inline), "source_relation", "left")
     for c in rule_ctx:
         if f"inline_{c}" not in plan.columns:
             plan = plan.withColumn(f"inline_{c}", F.lit(None).cast("string"))
