@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.contexts import (
     GENERAL,
-    REFERENCE,
+    FIRST_RULE,
     conditional_payload,
     context_column_map,
     resource_from_columns,
@@ -180,7 +180,7 @@ def resolve_app_id(spark: SparkSession, root: str) -> DataFrame:
                          F.coalesce("mapped_app_id", "source_app_id", F.lit("unknown")).alias("app_id"))
 
 
-def _context_map(inputs: MigrationInputs, mode: str = REFERENCE) -> dict:
+def _context_map(inputs: MigrationInputs, mode: str = FIRST_RULE) -> dict:
     return context_column_map(inputs.spec, mode, inputs.spec.target_names)
 
 
@@ -228,8 +228,8 @@ def _conditions(spark: SparkSession, root: str, mode: str) -> DataFrame:
 
 
 def evaluate_conditions(spark: SparkSession, root: str) -> DataFrame:
-    """Reference evaluation of the conditional rules for each kept event."""
-    return _conditions(spark, root, REFERENCE)
+    """First-rule evaluation of the conditional rules for each kept event."""
+    return _conditions(spark, root, FIRST_RULE)
 
 
 def evaluate_conditions_general(spark: SparkSession, root: str) -> DataFrame:

@@ -26,17 +26,17 @@ from eventfold.config import MigrationSpec
 from eventfold.functions.envelope import envelope, has_fields, replace_field
 from eventfold.functions.patterns import sql_like
 
-REFERENCE = "reference"
+FIRST_RULE = "first_rule"
 GENERAL = "general"
 
-# Fields the reference evaluation tests for UI rules, and for email rules.
-REFERENCE_UI_FIELDS = ("podcast_name", "social_channel_navigated_to", "resource_series")
-REFERENCE_EMAIL_FIELD = "mailing_list"
-REFERENCE_NULL_TEST_FIELD = "resource_series"
+# Fields the first-rule evaluation tests for UI rules, and for email rules.
+FIXED_UI_FIELDS = ("podcast_name", "social_channel_navigated_to", "resource_series")
+FIXED_EMAIL_FIELD = "mailing_list"
+FIXED_NULL_TEST_FIELD = "resource_series"
 
 
-def _rule_holds_reference(rule: Column, context: str) -> Column:
-    """Fixed field tests of the reference evaluation (rule = one ranked rule struct).
+def _rule_holds_fixed(rule: Column, context: str) -> Column:
+    """Fixed field tests of the first-rule evaluation (rule = one ranked rule struct).
 
     UI rules: an 'IS NULL' rule holds when resource_series is NULL whatever
     field it names; otherwise the named field must be one of the three UI
@@ -46,10 +46,10 @@ def _rule_holds_reference(rule: Column, context: str) -> Column:
     """
     field, op, value = rule["condition_field"], rule["condition_operator"], rule["condition_value"]
     if context == "email_list":
-        return F.coalesce((field == REFERENCE_EMAIL_FIELD) & (F.col(REFERENCE_EMAIL_FIELD) == value),
+        return F.coalesce((field == FIXED_EMAIL_FIELD) & (F.col(FIXED_EMAIL_FIELD) == value),
                           F.lit(False))
-    held = (op == "IS NULL") & F.col(REFERENCE_NULL_TEST_FIELD).isNull()
-    for name in REFERENCE_UI_FIELDS:
+    held = (op == "IS NULL") & F.col(FIXED_NULL_TEST_FIELD).isNull()
+    for name in FIXED_UI_FIELDS:
         held = held | ((field == name) & (F.col(name) == value))
     return F.coalesce(held, F.lit(False))
 
@@ -82,14 +82,14 @@ def _rule_holds_general(rule: Column, columns: list[str]) -> Column:
 def conditional_payload(context: str, mode: str, columns: list[str]) -> Column:
     """Payload text of the conditional rule that fires for this row, or NULL.
 
-    ``reference``: only the relation's first-ranked rule of the context is
+    ``first_rule``: only the relation's first-ranked rule of the context is
     tested.  ``general``: the first rule in rank order whose test holds.
     Reads the ranked rule array ``cond_<context>`` from the relation plan.
     """
     rules = F.col(f"cond_{context}")
-    if mode == REFERENCE:
+    if mode == FIRST_RULE:
         first = F.get(rules, 0)
-        return F.when(_rule_holds_reference(first, context), first["context_data"])
+        return F.when(_rule_holds_fixed(first, context), first["context_data"])
     if mode == GENERAL:
         hits = F.filter(rules, lambda r: _rule_holds_general(r, columns))
         return F.get(hits, 0)["context_data"]

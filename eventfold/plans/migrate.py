@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.config import FINAL_SCALAR_COLUMNS, MigrationSpec
-from eventfold.operators.contexts import REFERENCE, context_columns
+from eventfold.operators.contexts import FIRST_RULE, context_columns
 from eventfold.operators.dedupe import COLLAPSE, dedupe_ranked
 from eventfold.operators.normalize import build_base
 from eventfold.operators.rules import relation_plan
@@ -90,7 +90,7 @@ def ranked_base(spark: SparkSession, base: DataFrame, relations: list[str], rule
 
 
 def final_stage(spark: SparkSession, base: DataFrame, rules: RuleTables, spec: MigrationSpec,
-                relations: list[str] | None = None, *, mode: str = REFERENCE,
+                relations: list[str] | None = None, *, mode: str = FIRST_RULE,
                 null_ids: str = COLLAPSE, inline: DataFrame | None = None) -> DataFrame:
     """Rename, deduplicate and attach contexts: the canonical events (lazy)."""
     enriched = kept_events(spark, base, rules, spec, relations, null_ids=null_ids, inline=inline)
@@ -110,7 +110,7 @@ def kept_events(spark: SparkSession, base: DataFrame, rules: RuleTables, spec: M
     return kept.join(_hint(plan.drop("relation_rank"), len(relations)), "source_relation", "left")
 
 
-def project_canonical(df: DataFrame, spec: MigrationSpec, mode: str = REFERENCE) -> DataFrame:
+def project_canonical(df: DataFrame, spec: MigrationSpec, mode: str = FIRST_RULE) -> DataFrame:
     """The canonical columns, in order, from kept rows joined with their relation plan."""
     renamed = F.coalesce(F.col("rule_event"), F.col("event_name"))
     scalars = [F.col(c) for c in FINAL_SCALAR_COLUMNS]
@@ -139,7 +139,7 @@ def build_final_table(spark: SparkSession, base_path: str, rules: RuleTables, sp
 
 def migrate(spark: SparkSession, inputs: MigrationInputs, base_path: str, events_path: str, *,
             passthrough: bool = False, row_limit: int | None = None, time_range=None,
-            mode: str = REFERENCE, null_ids: str = COLLAPSE, inline: DataFrame | None = None,
+            mode: str = FIRST_RULE, null_ids: str = COLLAPSE, inline: DataFrame | None = None,
             source_frames=None) -> DataFrame:
     """Full rebuild: write the base table, then the canonical table from it.
 

@@ -132,7 +132,7 @@ SELECT source_relation,
 FROM d GROUP BY ALL
 """
 
-ORACLE_SQL: dict[str, str] = {
+SQL_STATEMENTS: dict[str, str] = {
     "select_sources": SELECT_SOURCES,
     "match_event_rules": MATCH_EVENT_RULES,
     "report_rule_conflicts": REPORT_RULE_CONFLICTS,

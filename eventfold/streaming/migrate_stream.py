@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventfold.operators.contexts import REFERENCE
+from eventfold.operators.contexts import FIRST_RULE
 from eventfold.operators.dedupe import rank_key
 from eventfold.operators.normalize import build_base
 from eventfold.operators.rules import relation_plan
@@ -81,7 +81,7 @@ class CanonicalUpsert:
     """foreachBatch sink: replace changed events in the bucketed canonical table."""
 
     def __init__(self, spark: SparkSession, inputs: MigrationInputs, table_path: str, work_dir: str,
-                 buckets: int = DEFAULT_BUCKETS, mode: str = REFERENCE):
+                 buckets: int = DEFAULT_BUCKETS, mode: str = FIRST_RULE):
         self.spark, self.inputs, self.table_path = spark, inputs, table_path
         self.work_dir, self.buckets, self.mode = work_dir, buckets, mode
         self.plan = relation_plan(relations_frame(spark, inputs.relations), inputs.rules, inputs.spec)
@@ -119,7 +119,7 @@ class CanonicalUpsert:
 
 def stream_migrate_events(spark: SparkSession, inputs: MigrationInputs, landings: list[Landing],
                           out_dir: str, *, max_files: int | None = None, buckets: int = DEFAULT_BUCKETS,
-                          mode: str = REFERENCE) -> DataFrame:
+                          mode: str = FIRST_RULE) -> DataFrame:
     """Run the streaming migration over everything landed so far; return the canonical table."""
     frames = {lnd.relation: _stream(spark, lnd, max_files) for lnd in landings}
     base = build_base(frames, inputs.spec)

@@ -109,9 +109,9 @@ def test_null_ids_pick_best_relation(events):
     assert events[None].source_relation == "ios.screens"
 
 
-def test_conditions_reference_mode(events):
+def test_conditions_first_rule_mode(events):
     assert _data(events["c1"].contexts_com_brightfield_ui_element_1) == [{"name": "field-notes-menu"}]
-    # rule 2 never fires in the reference evaluation: the static payload is used
+    # rule 2 never fires in the first-rule evaluation: the static payload is used
     assert _data(events["c2"].contexts_com_brightfield_ui_element_1) == [{"action": "click", "name": "hero-cta"}]
     assert _data(events["I1"].contexts_com_brightfield_ui_element_1) == [{"name": "no-series"}]
 

@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from eventfold import jobs, oracles
+from eventfold import jobs, sql_statements
 
 QUERIES = {
     "select_sources": jobs.select_sources_job,
@@ -52,9 +52,9 @@ def duck(sf001):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(oracles.ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(sql_statements.SQL_STATEMENTS))
 def test_query_matches_sql(spark, sf001, duck, name):
-    want = duck.sql(oracles.ORACLE_SQL[name]).df()
+    want = duck.sql(sql_statements.SQL_STATEMENTS[name]).df()
     got = QUERIES[name](spark, sf001).toPandas()
     assert list(got.columns) == list(want.columns)
     assert _rows(got) == _rows(want)
