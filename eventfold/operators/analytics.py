@@ -175,9 +175,11 @@ def detect_volume_anomalies(events: DataFrame, window_days: int = 28, threshold:
     """Day-level event volume per source schema against its trailing median.
 
     Every day between a schema's first and last event day is scored, empty
-    days included.  score = (count - median) / (1.4826 * MAD) over the
-    trailing ``window_days`` days; a day is flagged when |score| exceeds the
-    threshold (or, with MAD 0, when it departs from the median at all).
+    days included.  score = (count - median) / scale over the trailing
+    ``window_days`` days, where scale is 1.4826 * MAD but at least the
+    Poisson noise sqrt(max(median, 1)), so sparse series are not flagged for
+    single events.  A day is flagged when |score| exceeds the threshold and
+    at least a week of history exists.
     """
     daily = (events.where(F.col("derived_tstamp").isNotNull())
                    .groupBy(relation_schema(F.col("source_relation")).alias("source_schema"),
@@ -193,9 +195,8 @@ def detect_volume_anomalies(events: DataFrame, window_days: int = 28, threshold:
     mad = F.expr("get(array_sort(transform(_hist, x -> abs(x - expected))), "
                  "cast(floor((size(_hist) - 1) / 2) as int))")
     scored = scored.withColumn("_mad", mad.cast("double"))
-    score = F.when(F.col("_mad") > 0, (F.col("events") - F.col("expected")) / (F.lit(1.4826) * F.col("_mad")))
-    scored = scored.withColumn("score", score)
-    flagged = F.when(F.size("_hist") < 7, F.lit(False)).when(
-        F.col("_mad") > 0, F.abs(F.col("score")) > F.lit(threshold)).otherwise(F.col("events") != F.col("expected"))
+    scale = F.greatest(F.lit(1.4826) * F.col("_mad"), F.sqrt(F.greatest(F.col("expected"), F.lit(1.0))))
+    scored = scored.withColumn("score", (F.col("events") - F.col("expected")) / scale)
+    flagged = F.when(F.size("_hist") < 7, F.lit(False)).otherwise(F.abs(F.col("score")) > F.lit(threshold))
     return scored.select("source_schema", "event_date", F.col("events").cast("bigint"), "expected", "score",
                          flagged.alias("is_anomaly"))
