@@ -100,7 +100,8 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def passthrough_schema(sources: dict[str, DataFrame], spec: MigrationSpec) -> dict[str, T.DataType]:
     """Source columns that are neither aliases nor target names, with one type each.
 
-    Names are lower-cased; a name whose type differs between tables becomes string.
+    Names are lower-cased and listed in the order the tables first show them;
+    a name whose type differs between tables becomes string.
     """
     handled = spec.all_aliases() | spec.all_target_names() | {f"{c}_data" for c in spec.context_names}
     handled.add("source_relation")
@@ -113,7 +114,7 @@ def passthrough_schema(sources: dict[str, DataFrame], spec: MigrationSpec) -> di
                 found[name] = T.StringType()
             else:
                 found.setdefault(name, f.dataType)
-    return dict(sorted(found.items()))
+    return found
 
 
 def build_base(sources: dict[str, DataFrame], spec: MigrationSpec, *, passthrough: bool = False,
