@@ -173,3 +173,23 @@ def test_base_keeps_every_row(spark, sf0001, sources):
     base = spark.read.parquet(f"{out}/base")
     assert base.count() == sum(df.count() for df in sources.values())
     assert len(base.columns) == 39
+
+
+def test_selection_limits_relations_and_reruns_are_stable(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inputs = load_inputs(spark, sf0001, include=["WEB"], exclude=["web"])
+    first = migrate(spark, inputs, f"{out}/base", f"{out}/events")
+    rels = {r.source_relation for r in first.select("source_relation").distinct().collect()}
+    assert rels <= {"web.pages", "web.tracks", "web.cta_click", "web.email_submit"}
+    assert first.count() == first.select("event_id").distinct().count()
+    cols = [F.to_json(c).alias(c) if c.startswith("contexts_") else F.col(c) for c in first.columns]
+    snapshot = first.select(*cols).collect()
+    second = migrate(spark, inputs, f"{out}/base", f"{out}/events")
+    assert sorted(map(repr, second.select(*cols).collect())) == sorted(map(repr, snapshot))
+
+
+def test_every_context_column_is_an_array_of_at_most_one(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ev = migrate(spark, load_inputs(spark, sf0001), f"{out}/base", f"{out}/events")
+    for c in [c for c in ev.columns if c.startswith("contexts_")]:
+        assert ev.where(F.col(c).isNull() | (F.size(c) > 1)).count() == 0
