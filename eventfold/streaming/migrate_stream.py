@@ -28,6 +28,7 @@ tables are static and joined by broadcast.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created during the current micro-batch."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -85,6 +93,8 @@ class CanonicalUpsert:
         self.spark, self.inputs, self.table_path = spark, inputs, table_path
         self.work_dir, self.buckets, self.mode = work_dir, buckets, mode
         self.plan = relation_plan(relations_frame(spark, inputs.relations), inputs.rules, inputs.spec)
+        # Staging folders of this run; a replay after a stop uses fresh ones.
+        self.run_token = uuid.uuid4().hex
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -92,11 +102,12 @@ class CanonicalUpsert:
         enriched = rows.join(F.broadcast(self.plan.drop("relation_rank")), "source_relation", "left")
         canonical = project_canonical(enriched, self.inputs.spec, self.mode).withColumn(
             "id_bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int"))
-        stage = f"{self.work_dir}/staging/batch={batch_id}"
+        stage = f"{self.work_dir}/staging/run={self.run_token}/batch={batch_id}"
         canonical.write.mode("overwrite").parquet(f"{stage}/changed")
         changed = spark.read.parquet(f"{stage}/changed")
         touched = [r.id_bucket for r in changed.select("id_bucket").distinct().collect()]
         if not touched:
+            _remove_own(spark, stage)
             return
         new_groups = changed.select(*GROUP_COLUMNS, F.lit(1).alias("delta"))
         if _exists(spark, self.table_path):
@@ -115,6 +126,7 @@ class CanonicalUpsert:
         merged.write.mode("overwrite").parquet(f"{stage}/merged")
         (spark.read.parquet(f"{stage}/merged").write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(self.table_path))
+        _remove_own(spark, stage)
 
 
 def stream_migrate_events(spark: SparkSession, inputs: MigrationInputs, landings: list[Landing],
