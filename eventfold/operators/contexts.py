@@ -79,20 +79,22 @@ def _rule_holds_general(rule: Column, columns: list[str]) -> Column:
     return F.coalesce(known & test, F.lit(False))
 
 
-def conditional_payload(context: str, mode: str, columns: list[str]) -> Column:
-    """Payload text of the conditional rule that fires for this row, or NULL.
+def conditional_payload(context: str, mode: str, columns: list[str], field: str = "context_data") -> Column:
+    """Payload of the conditional rule that fires for this row, or NULL.
 
     ``first_rule``: only the relation's first-ranked rule of the context is
     tested.  ``general``: the first rule in rank order whose test holds.
-    Reads the ranked rule array ``cond_<context>`` from the relation plan.
+    Reads the ranked rule array ``cond_<context>`` from the relation plan;
+    ``field`` is ``context_data`` (the text) or ``payload`` (parsed once per
+    relation).
     """
     rules = F.col(f"cond_{context}")
     if mode == FIRST_RULE:
         first = F.get(rules, 0)
-        return F.when(_rule_holds_fixed(first, context), first["context_data"])
+        return F.when(_rule_holds_fixed(first, context), first[field])
     if mode == GENERAL:
         hits = F.filter(rules, lambda r: _rule_holds_general(r, columns))
-        return F.get(hits, 0)["context_data"]
+        return F.get(hits, 0)[field]
     raise ValueError(f"unknown condition mode {mode!r}")
 
 
@@ -103,9 +105,9 @@ def rule_context(spec: MigrationSpec, context: str, mode: str, columns: list[str
     is one item whose data is the whole array.
     """
     payload = F.coalesce(
-        F.try_parse_json(conditional_payload(context, mode, columns)),
-        F.try_parse_json(F.col(f"static_{context}")),
-        F.try_parse_json(F.col(f"inline_{context}")),
+        conditional_payload(context, mode, columns, field="payload"),
+        F.col(f"static_{context}_json"),
+        F.col(f"inline_{context}_json"),
     )
     uri = spec.context_schemas.get(context, "")
     return envelope(payload.isNotNull(), uri, payload)
@@ -141,7 +143,7 @@ def column_custom_context(spec: MigrationSpec, context: str) -> Column:
     For the resource context the column fallback is :func:`resource_from_columns`;
     another column-built custom context is wrapped when it has any field.
     """
-    static = F.try_parse_json(F.col(f"static_{context}"))
+    static = F.col(f"static_{context}_json")
     uri = spec.context_schemas.get(context, "")
     if context == spec.resource_context:
         fallback = resource_from_columns(spec, context)

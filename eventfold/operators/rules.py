@@ -196,4 +196,19 @@ def relation_plan(relations: DataFrame, rules: RuleTables, spec: MigrationSpec,
     for c in rule_ctx:
         if f"inline_{c}" not in plan.columns:
             plan = plan.withColumn(f"inline_{c}", F.lit(None).cast("string"))
+    return with_parsed_payloads(plan, rule_ctx, static_ctx)
+
+
+def with_parsed_payloads(plan: DataFrame, rule_ctx: list[str], static_ctx: list[str]) -> DataFrame:
+    """Parse every payload once per relation: ``<column>_json`` variants and a
+    ``payload`` field on each ranked conditional rule.  Text that is not valid
+    JSON parses to NULL, so it counts as no payload."""
+    for c in static_ctx:
+        plan = plan.withColumn(f"static_{c}_json", F.try_parse_json(F.col(f"static_{c}")))
+    for c in rule_ctx:
+        plan = plan.withColumn(f"inline_{c}_json", F.try_parse_json(F.col(f"inline_{c}")))
+        plan = plan.withColumn(f"cond_{c}", F.transform(F.col(f"cond_{c}"), lambda r: F.struct(
+            r["rule_rank"].alias("rule_rank"), r["condition_field"].alias("condition_field"),
+            r["condition_operator"].alias("condition_operator"), r["condition_value"].alias("condition_value"),
+            r["context_data"].alias("context_data"), F.try_parse_json(r["context_data"]).alias("payload"))))
     return plan

@@ -103,7 +103,8 @@ def kept_events(spark: SparkSession, base: DataFrame, rules: RuleTables, spec: M
     """The rows kept by deduplication, each joined with its relation plan (lazy)."""
     if relations is None:
         relations = stored_relations(base)
-    plan = relation_plan(relations_frame(spark, relations), rules, spec, inline)
+    # One row per relation, used by two broadcasts: computed once and kept.
+    plan = relation_plan(relations_frame(spark, relations), rules, spec, inline).cache()
     ranks = plan.select("source_relation", "relation_rank")
     ranked = base.join(_hint(ranks, len(relations)), "source_relation", "left")
     kept = dedupe_ranked(ranked, null_ids).drop("relation_rank")
