@@ -4,13 +4,21 @@
 -- relation precedence and then earliest receipt.
 base AS (
     SELECT 'web.pages' AS source_relation, id AS event_id, received_at AS collector_tstamp,
-           "timestamp" AS derived_tstamp, name AS event_name FROM web_pages
-    UNION ALL SELECT 'web.tracks', id, received_at, "timestamp", coalesce(event_text, event) FROM web_tracks
-    UNION ALL SELECT 'web.cta_click', id, received_at, "timestamp", coalesce(event_text, event) FROM web_cta_click
-    UNION ALL SELECT 'web.email_submit', id, received_at, "timestamp", coalesce(event_text, event) FROM web_email_submit
-    UNION ALL SELECT 'ios.screens', id, received_at, "timestamp", name FROM ios_screens
-    UNION ALL SELECT 'android.app_error', id, received_at, "timestamp", event FROM android_app_error
-    UNION ALL SELECT 'server.identifies', id, received_at, "timestamp", CAST(NULL AS VARCHAR) FROM server_identifies
+           "timestamp" AS derived_tstamp, name AS event_name, podcast_name,
+           CAST(NULL AS VARCHAR) AS mailing_list, CAST(NULL AS VARCHAR) AS social_channel_navigated_to,
+           resource_series FROM web_pages
+    UNION ALL SELECT 'web.tracks', id, received_at, "timestamp", coalesce(event_text, event),
+           NULL, NULL, NULL, NULL FROM web_tracks
+    UNION ALL SELECT 'web.cta_click', id, received_at, "timestamp", coalesce(event_text, event),
+           podcast, NULL, social_channel_navigated_to, resource_series FROM web_cta_click
+    UNION ALL SELECT 'web.email_submit', id, received_at, "timestamp", coalesce(event_text, event),
+           NULL, mailing_list, NULL, NULL FROM web_email_submit
+    UNION ALL SELECT 'ios.screens', id, received_at, "timestamp", name,
+           series_name, NULL, NULL, resource_series FROM ios_screens
+    UNION ALL SELECT 'android.app_error', id, received_at, "timestamp", event,
+           NULL, NULL, NULL, NULL FROM android_app_error
+    UNION ALL SELECT 'server.identifies', id, received_at, "timestamp", CAST(NULL AS VARCHAR),
+           NULL, NULL, NULL, NULL FROM server_identifies
 ),
 winner AS (
     SELECT r.source_relation, h.snowplow_event AS rule_event, h.source_pattern, h.priority
@@ -28,6 +36,7 @@ kept AS (
 ),
 canonical AS (
     SELECT source_relation, event_id, collector_tstamp, derived_tstamp,
+           podcast_name, mailing_list, social_channel_navigated_to, resource_series,
            event_name AS original_event_name,
            coalesce(rule_event, event_name) AS event_name,
            CASE WHEN coalesce(rule_event, event_name) IN ('page_view', 'page_ping')

@@ -1,9 +1,11 @@
 """DuckDB SQL stating what some queries return, over the tables as views.
 
-The rule queries are stated in full.  The volume and classification reports
-are stated over an independent SQL deduplication (``canonical_names.sql``)
-that keeps only the columns these reports read.  Reports on context columns
-have no entry: their values are variants, compared in the Spark tests.
+The rule queries are stated in full.  The volume, classification and
+context reports are stated over an independent SQL deduplication
+(``canonical_names.sql``) that keeps only the columns these reports read,
+and an SQL statement of the first-rule context evaluation
+(``rule_contexts.sql``).  Queries that return variant columns have no
+entry; they are compared in the Spark tests.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ def _read(name: str) -> str:
 
 WINNING_RULES = _read("winning_rules.sql")
 CANONICAL_NAMES = WINNING_RULES + ",\n" + _read("canonical_names.sql")
+RULE_CONTEXTS = CANONICAL_NAMES + ",\n" + _read("rule_contexts.sql")
 
 MATCH_EVENT_RULES = WINNING_RULES + """
 SELECT r.source_relation, h.snowplow_event, h.source_pattern, h.priority
@@ -132,7 +135,60 @@ SELECT source_relation,
 FROM d GROUP BY ALL
 """
 
+REPORT_COMPLETENESS = RULE_CONTEXTS + """
+SELECT count(*) AS total_rows, count(event_id) AS has_event_id, count(source_relation) AS has_source_relation,
+       count(*) FILTER (WHERE event <> original_event_name) AS reclassified_events,
+       count(*) FILTER (WHERE ui_payload IS NOT NULL) AS ui_context_events,
+       count(*) FILTER (WHERE email_payload IS NOT NULL) AS email_context_events
+FROM with_payloads
+"""
+
+REPORT_CONTEXT_COVERAGE = RULE_CONTEXTS + """
+SELECT split_part(source_relation, '.', 1) AS source, count(*) AS total_events,
+       count(*) FILTER (WHERE ui_payload IS NOT NULL) AS ui_contexts,
+       count(*) FILTER (WHERE email_payload IS NOT NULL) AS email_contexts,
+       CAST(round(100.0 * count(*) FILTER (WHERE ui_payload IS NOT NULL) / count(*), 2) AS DOUBLE) AS ui_context_pct
+FROM with_payloads GROUP BY 1 ORDER BY total_events DESC, source
+"""
+
+REPORT_SCHEMA_URIS = RULE_CONTEXTS + """
+SELECT DISTINCT CASE WHEN ui_payload IS NOT NULL THEN coalesce(ui_uri, '') END AS ui_schema,
+       CASE WHEN email_payload IS NOT NULL THEN coalesce(email_uri, '') END AS email_schema
+FROM with_payloads, uris
+WHERE ui_payload IS NOT NULL OR email_payload IS NOT NULL
+"""
+
+REPORT_CONTEXT_STATUS = RULE_CONTEXTS + """
+SELECT source_relation, original_event_name,
+       CASE WHEN ui_payload IS NOT NULL THEN 'Has UI Context' ELSE 'No UI Context' END AS ui_status,
+       CASE WHEN email_payload IS NOT NULL THEN 'Has Email Context' ELSE 'No Email Context' END AS email_status
+FROM with_payloads WHERE source_relation LIKE 'web.%' ORDER BY source_relation
+"""
+
+REPORT_UI_PAYLOADS = RULE_CONTEXTS + """
+SELECT source_relation, json_extract_string(ui_payload, '$[0].action') AS action,
+       json_extract_string(ui_payload, '$[0].name') AS name, CAST(json(ui_payload) AS VARCHAR) AS full_data
+FROM with_payloads WHERE ui_payload IS NOT NULL
+ORDER BY source_relation NULLS LAST, event_id NULLS LAST LIMIT 10
+"""
+
+REPORT_EMAIL_PAYLOADS = RULE_CONTEXTS + """
+SELECT source_relation,
+       CASE WHEN json_type(email_payload, '$[0].id') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(email_payload, '$[0].id') AS INTEGER) END AS list_id,
+       json_extract_string(email_payload, '$[0].name') AS list_name,
+       CAST(json(email_payload) AS VARCHAR) AS full_data
+FROM with_payloads WHERE email_payload IS NOT NULL
+ORDER BY source_relation NULLS LAST, event_id NULLS LAST LIMIT 10
+"""
+
 SQL_STATEMENTS: dict[str, str] = {
+    "report_completeness": REPORT_COMPLETENESS,
+    "report_context_coverage": REPORT_CONTEXT_COVERAGE,
+    "report_schema_uris": REPORT_SCHEMA_URIS,
+    "report_context_status": REPORT_CONTEXT_STATUS,
+    "report_ui_payloads": REPORT_UI_PAYLOADS,
+    "report_email_payloads": REPORT_EMAIL_PAYLOADS,
     "select_sources": SELECT_SOURCES,
     "match_event_rules": MATCH_EVENT_RULES,
     "report_rule_conflicts": REPORT_RULE_CONFLICTS,
