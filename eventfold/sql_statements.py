@@ -182,7 +182,84 @@ FROM with_payloads WHERE email_payload IS NOT NULL
 ORDER BY source_relation NULLS LAST, event_id NULLS LAST LIMIT 10
 """
 
+RENAME_EVENTS = CANONICAL_NAMES + """
+SELECT b.source_relation, b.event_id, b.event_name AS original_event_name,
+       coalesce(w.rule_event, b.event_name) AS event_name
+FROM base b JOIN winner w USING (source_relation)
+"""
+
+CLASSIFY_EVENT_TYPE = CANONICAL_NAMES + """
+SELECT DISTINCT event_name, event FROM canonical
+"""
+
+RESOLVE_APP_ID = CANONICAL_NAMES + """,
+apps AS (SELECT lower(name) AS schema_name, value FROM migration_settings WHERE setting = 'app_id'),
+pairs AS (SELECT DISTINCT source_relation, app_id AS source_app_id FROM base)
+SELECT p.source_relation, p.source_app_id, coalesce(a.value, p.source_app_id, 'unknown') AS app_id
+FROM pairs p LEFT JOIN apps a ON a.schema_name = lower(split_part(p.source_relation, '.', 1))
+"""
+
+REPORT_UNCLASSIFIED_RELATIONS = CANONICAL_NAMES + """
+SELECT b.source_relation, count(*) AS base_rows, count(DISTINCT b.event_name) AS distinct_original_names
+FROM base b JOIN winner w USING (source_relation)
+WHERE w.source_pattern IS NULL
+GROUP BY 1
+"""
+
+REPORT_DEDUPE_LOSSES = CANONICAL_NAMES + """,
+ranked AS (SELECT b.source_relation, b.event_id, w.relation_rank FROM base b JOIN ranked_rel w USING (source_relation)),
+winners AS (SELECT event_id, arg_min(source_relation, relation_rank) AS winner_relation FROM ranked GROUP BY event_id),
+groups AS (
+    SELECT r.source_relation AS loser_relation, w.winner_relation, count(*) AS n,
+           count(*) FILTER (WHERE r.source_relation = w.winner_relation) AS same
+    FROM ranked r JOIN winners w ON r.event_id IS NOT DISTINCT FROM w.event_id
+    GROUP BY 1, 2
+),
+ids AS (SELECT winner_relation, count(*) AS kept FROM winners GROUP BY 1)
+SELECT g.loser_relation, g.winner_relation,
+       g.n - CASE WHEN g.loser_relation = g.winner_relation THEN i.kept ELSE 0 END AS rows_removed
+FROM groups g JOIN ids i USING (winner_relation)
+WHERE g.n - CASE WHEN g.loser_relation = g.winner_relation THEN i.kept ELSE 0 END > 0
+"""
+
+REPORT_EVENT_NAME_VARIANTS = CANONICAL_NAMES + """,
+v AS (
+    SELECT lower(regexp_replace(original_event_name, '^\\s+|\\s+$', '', 'g')) AS norm,
+           original_event_name AS variant, count(*) AS rows
+    FROM canonical WHERE original_event_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT norm, variant, rows FROM v
+WHERE norm IN (SELECT norm FROM v GROUP BY norm HAVING count(*) >= 2)
+"""
+
+SESSIONIZE_EVENTS = CANONICAL_NAMES + """,
+ordered AS (
+    SELECT event_id, domain_userid, derived_tstamp,
+           lag(derived_tstamp) OVER w AS prev, row_number() OVER w AS pos
+    FROM canonical
+    WHERE domain_userid IS NOT NULL AND derived_tstamp IS NOT NULL
+    WINDOW w AS (PARTITION BY domain_userid ORDER BY derived_tstamp, event_id NULLS LAST)
+),
+flagged AS (
+    SELECT *, CASE WHEN prev IS NULL OR derived_tstamp - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+    FROM ordered
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY domain_userid ORDER BY pos) AS session_index FROM flagged
+)
+SELECT event_id, domain_userid, CAST(session_index AS INTEGER) AS session_index,
+       CAST(row_number() OVER (PARTITION BY domain_userid, session_index ORDER BY pos) AS INTEGER) AS event_index
+FROM numbered
+"""
+
 SQL_STATEMENTS: dict[str, str] = {
+    "rename_events": RENAME_EVENTS,
+    "classify_event_type": CLASSIFY_EVENT_TYPE,
+    "resolve_app_id": RESOLVE_APP_ID,
+    "report_unclassified_relations": REPORT_UNCLASSIFIED_RELATIONS,
+    "report_dedupe_losses": REPORT_DEDUPE_LOSSES,
+    "report_event_name_variants": REPORT_EVENT_NAME_VARIANTS,
+    "sessionize_events": SESSIONIZE_EVENTS,
     "report_completeness": REPORT_COMPLETENESS,
     "report_context_coverage": REPORT_CONTEXT_COVERAGE,
     "report_schema_uris": REPORT_SCHEMA_URIS,
