@@ -252,7 +252,89 @@ SELECT event_id, domain_userid, CAST(session_index AS INTEGER) AS session_index,
 FROM numbered
 """
 
+SOURCE_COLUMNS = """
+source_columns AS (
+    SELECT 'web.pages' AS source_relation, column_name, column_type FROM (DESCRIBE web_pages)
+    UNION ALL SELECT 'web.tracks', column_name, column_type FROM (DESCRIBE web_tracks)
+    UNION ALL SELECT 'web.cta_click', column_name, column_type FROM (DESCRIBE web_cta_click)
+    UNION ALL SELECT 'web.email_submit', column_name, column_type FROM (DESCRIBE web_email_submit)
+    UNION ALL SELECT 'ios.screens', column_name, column_type FROM (DESCRIBE ios_screens)
+    UNION ALL SELECT 'android.app_error', column_name, column_type FROM (DESCRIBE android_app_error)
+    UNION ALL SELECT 'server.identifies', column_name, column_type FROM (DESCRIBE server_identifies)
+),
+typed AS (
+    SELECT source_relation, lower(column_name) AS column_name,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean'
+                ELSE lower(column_type) END AS data_type
+    FROM source_columns
+)"""
+
+ACTIVE_RULES = """
+SELECT 'event' AS rule_kind, source_pattern AS relation_key, snowplow_event, pattern_type,
+       CAST(priority AS INTEGER) AS priority, CAST(NULL AS VARCHAR) AS context_type,
+       CAST(NULL AS VARCHAR) AS condition_field, CAST(NULL AS VARCHAR) AS condition_operator,
+       CAST(NULL AS VARCHAR) AS condition_value, CAST(NULL AS VARCHAR) AS context_data,
+       CAST(NULL AS INTEGER) AS rule_order
+FROM event_rules WHERE is_active IS TRUE
+UNION ALL
+SELECT 'static', lower(table_schema || '.' || table_name), NULL, NULL, NULL, context_type,
+       NULL, NULL, NULL, context_data, NULL
+FROM static_context_rules WHERE is_active IS TRUE
+UNION ALL
+SELECT 'conditional', lower(table_schema || '.' || table_name), NULL, NULL, NULL, context_type,
+       condition_field, condition_operator, condition_value, context_data, CAST(rule_order AS INTEGER)
+FROM conditional_context_rules WHERE is_active IS TRUE
+"""
+
+PASSTHROUGH_COLUMNS = "WITH" + SOURCE_COLUMNS + """,
+handled AS (
+    SELECT lower(source_column) AS name FROM column_aliases
+    UNION SELECT lower(target_column) FROM column_aliases
+    UNION SELECT lower(context_name) || '_data' FROM column_aliases WHERE context_name IS NOT NULL
+    UNION SELECT 'source_relation'
+)
+SELECT column_name, CASE WHEN count(DISTINCT data_type) > 1 THEN 'string' ELSE min(data_type) END AS data_type,
+       CAST(count(DISTINCT source_relation) AS INTEGER) AS table_count
+FROM typed WHERE column_name NOT IN (SELECT name FROM handled)
+GROUP BY column_name
+"""
+
+REPORT_UNUSED_ALIASES = "WITH" + SOURCE_COLUMNS + """,
+aliases AS (
+    SELECT DISTINCT target_column, source_column, context_name,
+           lower(source_column) IN (SELECT column_name FROM typed) AS found
+    FROM column_aliases
+)
+SELECT target_column, source_column, context_name,
+       NOT bool_or(found) OVER (PARTITION BY target_column, context_name) AS target_unfilled
+FROM aliases QUALIFY NOT found
+"""
+
+REPORT_CAST_ERRORS = """
+WITH typed_text AS (
+    SELECT 'screen_width' AS source_column, 'int' AS target_type, screen_width AS v FROM android_app_error
+    UNION ALL SELECT 'screen_height', 'int', screen_height FROM android_app_error
+    UNION ALL SELECT 'sent_at', 'timestamp', sent_at FROM android_app_error
+),
+failed AS (
+    SELECT source_column, target_type, v FROM typed_text
+    WHERE v IS NOT NULL AND CASE target_type
+        WHEN 'int' THEN TRY_CAST(round(TRY_CAST(trim(v) AS DECIMAL(38, 10))) AS INTEGER) IS NULL
+        ELSE NOT regexp_matches(trim(v),
+                 '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?(Z|[+-]\\d{2}(:?\\d{2})?)$')
+             OR TRY_CAST(trim(v) AS TIMESTAMPTZ) IS NULL END
+)
+SELECT 'android.app_error' AS source_relation, source_column, target_type,
+       count(*) AS failed_values, count(DISTINCT v) AS distinct_failed
+FROM failed GROUP BY ALL
+"""
+
 SQL_STATEMENTS: dict[str, str] = {
+    "active_rules": ACTIVE_RULES,
+    "passthrough_columns": PASSTHROUGH_COLUMNS,
+    "report_unused_aliases": REPORT_UNUSED_ALIASES,
+    "report_cast_errors": REPORT_CAST_ERRORS,
     "rename_events": RENAME_EVENTS,
     "classify_event_type": CLASSIFY_EVENT_TYPE,
     "resolve_app_id": RESOLVE_APP_ID,
