@@ -6,19 +6,21 @@ base AS (
     SELECT 'web.pages' AS source_relation, id AS event_id, received_at AS collector_tstamp,
            "timestamp" AS derived_tstamp, name AS event_name, podcast_name,
            CAST(NULL AS VARCHAR) AS mailing_list, CAST(NULL AS VARCHAR) AS social_channel_navigated_to,
-           resource_series, anonymous_id AS domain_userid, CAST(NULL AS VARCHAR) AS app_id FROM web_pages
+           resource_series, anonymous_id AS domain_userid, CAST(NULL AS VARCHAR) AS app_id,
+           user_id FROM web_pages
     UNION ALL SELECT 'web.tracks', id, received_at, "timestamp", coalesce(event_text, event),
-           NULL, NULL, NULL, NULL, anonymous_id, NULL FROM web_tracks
+           NULL, NULL, NULL, NULL, anonymous_id, NULL, user_id FROM web_tracks
     UNION ALL SELECT 'web.cta_click', id, received_at, "timestamp", coalesce(event_text, event),
-           podcast, NULL, social_channel_navigated_to, resource_series, anonymous_id, NULL FROM web_cta_click
+           podcast, NULL, social_channel_navigated_to, resource_series, anonymous_id, NULL, user_id
+           FROM web_cta_click
     UNION ALL SELECT 'web.email_submit', id, received_at, "timestamp", coalesce(event_text, event),
-           NULL, mailing_list, NULL, NULL, anonymous_id, NULL FROM web_email_submit
+           NULL, mailing_list, NULL, NULL, anonymous_id, NULL, user_id FROM web_email_submit
     UNION ALL SELECT 'ios.screens', id, received_at, "timestamp", name,
-           series_name, NULL, NULL, resource_series, anonymous_id, context_app_name FROM ios_screens
+           series_name, NULL, NULL, resource_series, anonymous_id, context_app_name, userid FROM ios_screens
     UNION ALL SELECT 'android.app_error', id, received_at, "timestamp", event,
-           NULL, NULL, NULL, NULL, anonymous_id, context_app_name FROM android_app_error
+           NULL, NULL, NULL, NULL, anonymous_id, context_app_name, user_testing FROM android_app_error
     UNION ALL SELECT 'server.identifies', id, received_at, "timestamp", CAST(NULL AS VARCHAR),
-           NULL, NULL, NULL, NULL, anonymous_id, NULL FROM server_identifies
+           NULL, NULL, NULL, NULL, anonymous_id, NULL, user_id FROM server_identifies
 ),
 winner AS (
     SELECT r.source_relation, h.snowplow_event AS rule_event, h.source_pattern, h.priority
@@ -37,7 +39,7 @@ kept AS (
 canonical AS (
     SELECT source_relation, event_id, collector_tstamp, derived_tstamp,
            podcast_name, mailing_list, social_channel_navigated_to, resource_series, domain_userid,
-           event_name AS original_event_name,
+           user_id, event_name AS original_event_name,
            coalesce(rule_event, event_name) AS event_name,
            CASE WHEN coalesce(rule_event, event_name) IN ('page_view', 'page_ping')
                 THEN coalesce(rule_event, event_name) ELSE 'unstruct' END AS event

@@ -330,7 +330,33 @@ SELECT 'android.app_error' AS source_relation, source_column, target_type,
 FROM failed GROUP BY ALL
 """
 
+STITCH_USER_IDENTITIES = CANONICAL_NAMES.replace("WITH rels", "WITH RECURSIVE rels", 1) + """,
+edges AS (
+    SELECT DISTINCT 'd:' || domain_userid AS a, 'u:' || user_id AS b
+    FROM canonical WHERE domain_userid IS NOT NULL AND user_id IS NOT NULL
+),
+links AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+nodes AS (
+    SELECT DISTINCT 'd:' || domain_userid AS node FROM canonical WHERE domain_userid IS NOT NULL
+    UNION SELECT a FROM links
+),
+reach(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, l.b FROM reach r JOIN links l ON l.a = r.other
+),
+per_node AS (
+    SELECT node,
+           min(substr(other, 3)) FILTER (WHERE other LIKE 'u:%') AS identity,
+           count(*) FILTER (WHERE other LIKE 'd:%') AS component_devices
+    FROM reach GROUP BY node
+)
+SELECT substr(node, 3) AS domain_userid, identity, component_devices
+FROM per_node WHERE node LIKE 'd:%'
+"""
+
 SQL_STATEMENTS: dict[str, str] = {
+    "stitch_user_identities": STITCH_USER_IDENTITIES,
     "active_rules": ACTIVE_RULES,
     "passthrough_columns": PASSTHROUGH_COLUMNS,
     "report_unused_aliases": REPORT_UNUSED_ALIASES,
