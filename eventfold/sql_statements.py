@@ -355,7 +355,121 @@ SELECT substr(node, 3) AS domain_userid, identity, component_devices
 FROM per_node WHERE node LIKE 'd:%'
 """
 
+EVALUATE_CONDITIONS = RULE_CONTEXTS + """
+SELECT c.event_id,
+       CASE WHEN (cu.condition_operator = 'IS NULL' AND c.resource_series IS NULL)
+                 OR (cu.condition_field = 'podcast_name' AND c.podcast_name = cu.condition_value)
+                 OR (cu.condition_field = 'social_channel_navigated_to'
+                     AND c.social_channel_navigated_to = cu.condition_value)
+                 OR (cu.condition_field = 'resource_series' AND c.resource_series = cu.condition_value)
+            THEN cu.context_data END AS conditional_ui_element,
+       CASE WHEN ce.condition_field = 'mailing_list' AND c.mailing_list = ce.condition_value
+            THEN ce.context_data END AS conditional_email_list
+FROM canonical c
+LEFT JOIN cond cu ON cu.relation_key = c.source_relation AND cu.context_type = 'ui_element' AND cu.rn = 1
+LEFT JOIN cond ce ON ce.relation_key = c.source_relation AND ce.context_type = 'email_list' AND ce.rn = 1
+"""
+
+EVALUATE_CONDITIONS_GENERAL = RULE_CONTEXTS + """,
+tested AS (
+    SELECT c.event_id, r.context_type, r.rn, r.context_data,
+           CASE lower(r.condition_field)
+                WHEN 'podcast_name' THEN c.podcast_name WHEN 'mailing_list' THEN c.mailing_list
+                WHEN 'social_channel_navigated_to' THEN c.social_channel_navigated_to
+                WHEN 'resource_series' THEN c.resource_series END AS actual,
+           lower(r.condition_field) IN ('podcast_name', 'mailing_list', 'social_channel_navigated_to',
+                                        'resource_series') AS known,
+           r.condition_operator, r.condition_value
+    FROM canonical c JOIN cond r ON r.relation_key = c.source_relation
+),
+first_hits AS (
+    SELECT event_id, context_type, arg_min(context_data, rn) AS payload
+    FROM tested
+    WHERE known AND CASE condition_operator
+        WHEN '=' THEN coalesce(actual = condition_value, false)
+        WHEN 'LIKE' THEN coalesce(actual LIKE condition_value, false)
+        WHEN 'IS NULL' THEN actual IS NULL ELSE false END
+    GROUP BY ALL
+)
+SELECT c.event_id,
+       (SELECT payload FROM first_hits h WHERE h.event_id IS NOT DISTINCT FROM c.event_id
+                                           AND h.context_type = 'ui_element') AS conditional_ui_element,
+       (SELECT payload FROM first_hits h WHERE h.event_id IS NOT DISTINCT FROM c.event_id
+                                           AND h.context_type = 'email_list') AS conditional_email_list
+FROM canonical c
+"""
+
+REPORT_CONTEXT_ACCURACY = RULE_CONTEXTS + """,
+allowed AS (
+    SELECT lower(table_schema || '.' || table_name) AS relation_key, context_type, json(context_data) AS payload
+    FROM static_context_rules WHERE is_active IS TRUE AND json_valid(context_data)
+    UNION
+    SELECT lower(table_schema || '.' || table_name), context_type, json(context_data)
+    FROM conditional_context_rules WHERE is_active IS TRUE AND json_valid(context_data)
+),
+attached AS (
+    SELECT source_relation, 'ui_element' AS context_type, json(ui_payload) AS payload
+    FROM with_payloads WHERE ui_payload IS NOT NULL
+    UNION ALL
+    SELECT source_relation, 'email_list', json(email_payload) FROM with_payloads WHERE email_payload IS NOT NULL
+)
+SELECT a.source_relation, a.context_type, count(*) AS with_context,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM allowed l WHERE l.relation_key = a.source_relation
+                                       AND l.context_type = a.context_type AND l.payload = a.payload)) AS matching,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM allowed l WHERE l.relation_key = a.source_relation
+                                       AND l.context_type = a.context_type AND l.payload = a.payload))
+            AS DOUBLE) / count(*) AS accuracy
+FROM attached a GROUP BY 1, 2
+"""
+
+REPORT_ACCEPTANCE = RULE_CONTEXTS + """,
+allowed AS (
+    SELECT lower(table_schema || '.' || table_name) AS relation_key, context_type, json(context_data) AS payload
+    FROM static_context_rules WHERE is_active IS TRUE AND json_valid(context_data)
+    UNION
+    SELECT lower(table_schema || '.' || table_name), context_type, json(context_data)
+    FROM conditional_context_rules WHERE is_active IS TRUE AND json_valid(context_data)
+),
+judged AS (
+    SELECT p.*, w.source_pattern IS NULL AS unclassified,
+           ui_payload IS NOT NULL OR email_payload IS NOT NULL AS with_ctx,
+           (ui_payload IS NULL OR EXISTS (SELECT 1 FROM allowed l WHERE l.relation_key = p.source_relation
+                AND l.context_type = 'ui_element' AND l.payload = json(p.ui_payload)))
+           AND (email_payload IS NULL OR EXISTS (SELECT 1 FROM allowed l WHERE l.relation_key = p.source_relation
+                AND l.context_type = 'email_list' AND l.payload = json(p.email_payload))) AS accurate
+    FROM with_payloads p JOIN winner w USING (source_relation)
+),
+failed_rows AS (
+    SELECT count(*) AS n FROM android_app_error
+    WHERE (screen_width IS NOT NULL AND TRY_CAST(round(TRY_CAST(trim(screen_width) AS DECIMAL(38, 10))) AS INTEGER) IS NULL)
+       OR (screen_height IS NOT NULL AND TRY_CAST(round(TRY_CAST(trim(screen_height) AS DECIMAL(38, 10))) AS INTEGER) IS NULL)
+       OR (sent_at IS NOT NULL AND (NOT regexp_matches(trim(sent_at),
+              '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?(Z|[+-]\\d{2}(:?\\d{2})?)$')
+           OR TRY_CAST(trim(sent_at) AS TIMESTAMPTZ) IS NULL))
+),
+m AS (
+    SELECT CAST((SELECT count(*) FROM canonical) AS DOUBLE)
+               / ((SELECT count(DISTINCT event_id) FROM base) + (SELECT count(*) FROM base WHERE event_id IS NULL))
+               AS completeness,
+           CASE WHEN (SELECT count(*) FROM judged WHERE with_ctx) = 0 THEN 1.0
+                ELSE CAST((SELECT count(*) FROM judged WHERE with_ctx AND accurate) AS DOUBLE)
+                     / (SELECT count(*) FROM judged WHERE with_ctx) END AS context_accuracy,
+           CAST((SELECT count(*) FROM judged WHERE unclassified) AS DOUBLE) / (SELECT count(*) FROM judged)
+               AS unclassified_share,
+           CAST((SELECT n FROM failed_rows) AS DOUBLE) / (SELECT count(*) FROM base) AS error_share
+)
+SELECT completeness, CAST(context_accuracy AS DOUBLE) AS context_accuracy, unclassified_share, error_share,
+       completeness > 0.99 AS completeness_pass, context_accuracy = 1 AS accuracy_pass,
+       unclassified_share < 0.01 AS unclassified_pass, error_share < 0.001 AS error_pass,
+       completeness > 0.99 AND context_accuracy = 1 AND unclassified_share < 0.01 AND error_share < 0.001 AS passed
+FROM m
+"""
+
 SQL_STATEMENTS: dict[str, str] = {
+    "report_acceptance": REPORT_ACCEPTANCE,
+    "evaluate_conditions": EVALUATE_CONDITIONS,
+    "evaluate_conditions_general": EVALUATE_CONDITIONS_GENERAL,
+    "report_context_accuracy": REPORT_CONTEXT_ACCURACY,
     "stitch_user_identities": STITCH_USER_IDENTITIES,
     "active_rules": ACTIVE_RULES,
     "passthrough_columns": PASSTHROUGH_COLUMNS,
