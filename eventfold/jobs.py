@@ -390,6 +390,12 @@ def report_context_accuracy(spark: SparkSession, root: str) -> DataFrame:
                                            inputs.rules.conditional_rules)
 
 
+def report_payload_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """JSON shapes of the attached rule payloads, per relation and context type."""
+    _, events, inputs = canonical_build(spark, root)
+    return reports.report_payload_shapes(events, inputs.spec)
+
+
 def report_acceptance(spark: SparkSession, root: str) -> DataFrame:
     """Pass/fail on the four production targets."""
     base, events, inputs = canonical_build(spark, root)

@@ -218,6 +218,44 @@ def report_context_accuracy(events: DataFrame, spec: MigrationSpec, static_rules
                    .withColumn("accuracy", F.col("matching") / F.col("with_context")))
 
 
+def payload_shape(data: Column) -> Column:
+    """Top-level JSON shape of a variant payload.
+
+    ``array of objects`` is a non-empty array whose non-null items are all
+    objects (the shape the UI and email contexts are read with); other arrays
+    are ``array``; then ``object``, ``null`` and ``scalar``.
+    """
+    schema = F.schema_of_variant(data)
+    return (F.when(data.isNull() | (schema == "VOID"), "null")
+             .when(schema.startswith("ARRAY<OBJECT<"), "array of objects")
+             .when(schema.startswith("ARRAY<"), "array")
+             .when(schema.startswith("OBJECT<"), "object")
+             .otherwise("scalar"))
+
+
+def report_payload_shapes(events: DataFrame, spec: MigrationSpec) -> DataFrame:
+    """Per relation, rule context type and payload shape: events and distinct payloads.
+
+    Catches rule payloads whose shape differs from the array of objects the
+    contexts are read with (``expected_shape`` false).  Two aggregations, both
+    partial before their shuffle: (relation, type, shape, payload text) first,
+    whose groups number the distinct rule payloads, not the events.
+    """
+    parts = [events.where(has_context(_ctx(spec, c)))
+                   .select("source_relation", F.lit(c).alias("context_type"),
+                           F.get(_ctx(spec, c), 0).getField("data").alias("_data"))
+             for c in (UI, EMAIL)]
+    stacked = parts[0].unionByName(parts[1])
+    per_payload = (stacked.select("source_relation", "context_type",
+                                  payload_shape(F.col("_data")).alias("payload_shape"),
+                                  F.to_json("_data").alias("_text"))
+                          .groupBy("source_relation", "context_type", "payload_shape", "_text")
+                          .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_payload.groupBy("source_relation", "context_type", "payload_shape")
+                       .agg(F.sum("_n").alias("events"), F.count(F.lit(1)).alias("distinct_payloads"))
+                       .withColumn("expected_shape", F.col("payload_shape") == "array of objects"))
+
+
 def report_acceptance(base_rows: DataFrame, events: DataFrame, spec: MigrationSpec,
                       static_rules: DataFrame, conditional_rules: DataFrame,
                       unmatched_relations: DataFrame, conversion_flags: DataFrame) -> DataFrame:

@@ -465,7 +465,32 @@ SELECT completeness, CAST(context_accuracy AS DOUBLE) AS context_accuracy, uncla
 FROM m
 """
 
+REPORT_PAYLOAD_SHAPES = RULE_CONTEXTS + """,
+attached AS (
+    SELECT source_relation, 'ui_element' AS context_type, json(ui_payload) AS payload
+    FROM with_payloads WHERE ui_payload IS NOT NULL
+    UNION ALL
+    SELECT source_relation, 'email_list', json(email_payload) FROM with_payloads WHERE email_payload IS NOT NULL
+),
+shaped AS (
+    SELECT source_relation, context_type, payload,
+           CASE WHEN json_type(payload) = 'NULL' THEN 'null'
+                WHEN json_type(payload) = 'ARRAY' THEN
+                     CASE WHEN len(list_filter(json_extract(payload, '$[*]'), lambda x: json_type(x) <> 'NULL')) > 0
+                           AND len(list_filter(json_extract(payload, '$[*]'),
+                                               lambda x: json_type(x) NOT IN ('NULL', 'OBJECT'))) = 0
+                          THEN 'array of objects' ELSE 'array' END
+                WHEN json_type(payload) = 'OBJECT' THEN 'object'
+                ELSE 'scalar' END AS payload_shape
+    FROM attached
+)
+SELECT source_relation, context_type, payload_shape, count(*) AS events,
+       count(DISTINCT payload) AS distinct_payloads, payload_shape = 'array of objects' AS expected_shape
+FROM shaped GROUP BY 1, 2, 3
+"""
+
 SQL_STATEMENTS: dict[str, str] = {
+    "report_payload_shapes": REPORT_PAYLOAD_SHAPES,
     "report_acceptance": REPORT_ACCEPTANCE,
     "evaluate_conditions": EVALUATE_CONDITIONS,
     "evaluate_conditions_general": EVALUATE_CONDITIONS_GENERAL,

@@ -49,3 +49,16 @@ def test_object_omits_null_fields_and_keeps_types(spark):
     rows = df.select(F.to_json(obj).alias("j"), has_fields(obj).alias("h")).collect()
     assert rows[0].j == '{"build":431,"osType":"iOS"}' and rows[0].h
     assert rows[1].j == "{}" and not rows[1].h
+
+
+def test_payload_shape_of_odd_payloads(spark):
+    from eventfold.operators.reports import payload_shape
+
+    # Made-up payload texts covering each shape, including null items and empty containers.
+    rows = [('[{"a": 1}, {"b": "x"}]', "array of objects"), ('[{}]', "array of objects"),
+            ('[null, {"a": 1}]', "array of objects"), ('[{"a": 1}, 3]', "array"), ('[]', "array"),
+            ('[null]', "array"), ('{"a": [1]}', "object"), ('"text"', "scalar"), ('7', "scalar"),
+            ('null', "null")]
+    df = spark.createDataFrame(rows, "t string, want string")
+    got = df.select(payload_shape(F.parse_json("t")).alias("got"), "want").collect()
+    assert [r.got for r in got] == [r.want for r in got]

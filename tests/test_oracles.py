@@ -45,6 +45,7 @@ QUERIES = {
     "evaluate_conditions_general": jobs.evaluate_conditions_general,
     "report_context_accuracy": jobs.report_context_accuracy,
     "report_acceptance": jobs.report_acceptance,
+    "report_payload_shapes": jobs.report_payload_shapes,
 }
 
 
