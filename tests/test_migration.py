@@ -193,3 +193,28 @@ def test_every_context_column_is_an_array_of_at_most_one(spark, sf0001):
     ev = migrate(spark, load_inputs(spark, sf0001), f"{out}/base", f"{out}/events")
     for c in [c for c in ev.columns if c.startswith("contexts_")]:
         assert ev.where(F.col(c).isNull() | (F.size(c) > 1)).count() == 0
+
+
+def test_payload_shapes_flag_an_object_shaped_rule(spark, sf0001, sources):
+    import dataclasses
+
+    from eventfold.operators.reports import report_payload_shapes
+    from eventfold.sources.catalog import RuleTables
+
+    inputs = load_inputs(spark, sf0001)
+    # Made-up edit: the iOS email-list rule payload becomes a bare object instead of an array.
+    static = inputs.rules.static_rules.withColumn(
+        "context_data",
+        F.when((F.lower("table_schema") == "ios") & (F.lower("table_name") == "screens")
+               & (F.col("context_type") == "email_list"), F.lit('{"id": 20, "name": "App Updates"}'))
+         .otherwise(F.col("context_data")))
+    rules = RuleTables(inputs.rules.event_rules, static, inputs.rules.conditional_rules)
+    inputs = dataclasses.replace(inputs, rules=rules)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = migrate(spark, inputs, f"{out}/base", f"{out}/events", source_frames=sources)
+    got = {(r.source_relation, r.context_type): (r.payload_shape, r.events, r.distinct_payloads, r.expected_shape)
+           for r in report_payload_shapes(events, inputs.spec).collect()}
+    # I1 and the collapsed NULL-id row (also from ios.screens) carry the same payload.
+    assert got[("ios.screens", "email_list")] == ("object", 2, 1, False)
+    assert all(v[3] for k, v in got.items() if k != ("ios.screens", "email_list"))
+    assert ("web.cta_click", "ui_element") in got
