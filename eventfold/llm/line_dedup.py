@@ -1,8 +1,8 @@
 """Removal of passages that repeat across or within documents, by hashing normalised units of text.
 
-Units are lines, cut further at sentence ends, and long sentences at words that
-their own hash picks, so that a passage pasted into the middle of a line still
-has units of its own.  A unit's digest covers its lower-case letters and digits
+Units are lines, cut further after about every sixth word.  The words themselves
+decide where, so a passage pasted into the middle of a line is cut in the same
+places wherever it stands.  A unit's digest covers its lower-case letters and digits
 only.  The first occurrence of a digest, by ``doc_id`` and place, always stays.
 Of the others, those go that stand in a row of at least ``min_words`` words;
 shorter repeats, such as common phrases and licence lines, stay.
@@ -23,38 +23,36 @@ from pyspark.sql import functions as F
 
 from eventfold.llm.tables import store
 
-MIN_WORDS = 25
-#: Sentences with more words are cut at about every fourth word.
-SENTENCE_WORDS = 8
-_SENTENCE = re.compile(r"[^\n.!?]*(?:\n|[.!?]+\s*|$)")
+MIN_WORDS = 18
+#: One pair of neighbouring words in so many ends a unit.
+UNIT_WORDS = 6
 _WORD = re.compile(r"\w+")
 _UNITS = "array<struct<nth: int, start: int, end: int, words: int, digest: long>>"
 
 
 def units(text: str | None) -> list[tuple[int, int, int, int]]:
-    """(start, end, words, digest) of each unit with a word; the bounds are characters of the text."""
-    text, found = text or "", []
-    for sentence in _SENTENCE.finditer(text):
-        begin, end = sentence.span()
-        words = _WORD.findall(text, begin, end)
-        if not words:
-            continue
-        if len(words) <= SENTENCE_WORDS:
-            found.append((begin, end, len(words), _digest(words)))
-            continue
+    """(start, end, words, digest) of each unit; the bounds are characters of the text.
+
+    A unit reaches to the start of the next one, or to the end of its line.
+    """
+    found, begin = [], 0
+    for line in (text or "").splitlines(keepends=True):
         start, held = begin, []
-        for word in _WORD.finditer(text, begin, end):
-            held.append(word[0])
-            if xxhash.xxh32_intdigest(held[-1].lower()) % 4 == 0:
-                found.append((start, word.end(), len(held), _digest(held)))
-                start, held = word.end(), []
+        for match in _WORD.finditer(line):
+            word = match[0].lower()
+            if held and (7 * ord(held[-1][0]) + 3 * ord(held[-1][-1]) + ord(word[0]) + len(held[-1])) % UNIT_WORDS == 0:
+                end = begin + match.start()
+                found.append((start, end, len(held), _digest(held)))
+                start, held = end, []
+            held.append(word)
+        begin += len(line)
         if held:
-            found.append((start, end, len(held), _digest(held)))
+            found.append((start, begin, len(held), _digest(held)))
     return found
 
 
 def _digest(words: list[str]) -> int:
-    value = xxhash.xxh64_intdigest(" ".join(words).lower())
+    value = xxhash.xxh64_intdigest(" ".join(words))
     return value - (1 << 64) if value >> 63 else value
 
 
@@ -79,7 +77,7 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     later = (every.join(repeated, F.col("digest") == F.col("_digest"))
                   .where(F.struct("doc_id", "start") != F.col("first"))
                   .select("doc_id", "nth", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"))
-                  .dropDuplicates(["doc_id", "nth"]))
+                  .repartition("doc_id").dropDuplicates(["doc_id", "nth"]))
     in_document = Window.partitionBy("doc_id").orderBy("nth")
     runs = later.withColumn("_run", F.col("nth") - F.row_number().over(in_document))
     return (runs.groupBy("doc_id", "_run")
