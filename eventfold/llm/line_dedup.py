@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from eventfold.llm.tables import store
 
-MIN_WORDS = 18
+MIN_WORDS = 22
 #: One pair of neighbouring words in so many ends a unit.
 UNIT_WORDS = 6
 _WORD = re.compile(r"\w+")
