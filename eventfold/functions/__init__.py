@@ -1,31 +0,0 @@
-"""Column-level building blocks shared by the operators.
-
-Every helper returns a :class:`pyspark.sql.Column` made of Spark built-ins, so
-expressions stay inside whole-stage code generation; no Python runs per row.
-"""
-
-from eventfold.functions.convert import conversion_failed, convert_to
-from eventfold.functions.envelope import (
-    empty_contexts,
-    envelope,
-    first_item_schema,
-    has_context,
-    has_fields,
-    object_from_fields,
-    payload_json_text,
-)
-from eventfold.functions.patterns import relation_schema, sql_like
-
-__all__ = [
-    "empty_contexts",
-    "conversion_failed",
-    "convert_to",
-    "envelope",
-    "first_item_schema",
-    "has_context",
-    "has_fields",
-    "object_from_fields",
-    "payload_json_text",
-    "relation_schema",
-    "sql_like",
-]

@@ -44,9 +44,9 @@ def convert_to(col: Column, source_type: T.DataType, target_type: str) -> Column
         if isinstance(source_type, _INTEGRAL):
             return col.try_cast("int")
         if isinstance(source_type, _FRACTIONAL):
-            return F.round(col.try_cast("decimal(38,10)"), 0).try_cast("int")
+            return F.round(col.try_cast("decimal(38,28)"), 0).try_cast("int")
         if isinstance(source_type, T.StringType):
-            return F.round(F.trim(col).try_cast("decimal(38,10)"), 0).try_cast("int")
+            return F.round(F.trim(col).try_cast("decimal(38,28)"), 0).try_cast("int")
         return col.try_cast("int")
     if target_type == "timestamp":
         if isinstance(source_type, T.TimestampType):

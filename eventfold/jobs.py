@@ -11,8 +11,10 @@ the migration of a given ``root`` is built once and reused by every report.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,35 +48,57 @@ from eventfold.plans.migrate import (
 )
 from eventfold.plans.migrate import build_final_table as final_from_base
 from eventfold.session import job_dir
-from eventfold.sources.catalog import declared_sources, read_sources, select_sources, table_path
+from eventfold.sources.catalog import (
+    DEFAULT_SOURCE_TABLES,
+    declared_sources,
+    read_sources,
+    select_sources,
+    table_path,
+)
 from eventfold.sources.sinks import publish_view, read_table, write_partitioned, write_table
 
 _lock = threading.Lock()
 _built: dict[tuple[str, str], tuple[str, str]] = {}
 
 
-def scale_tag(root: str) -> str:
-    """A short name for the input folder, used to keep job outputs apart."""
-    return os.path.basename(root.rstrip("/")) or "root"
+def input_tag(root: str) -> str:
+    """A name for the input folder that no other path shares, used to keep job outputs apart."""
+    full = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return f"{os.path.basename(full) or 'root'}-{hashlib.sha1(full.encode()).hexdigest()[:12]}"
 
 
-def _dir(spark: SparkSession, job: str, root: str) -> str:
-    return job_dir(spark, scale_tag(root), job)
+def _new_dir(spark: SparkSession, job: str, root: str) -> str:
+    """A folder of its own for each build, so that tables returned earlier stay readable."""
+    return job_dir(spark, input_tag(root), f"{job}-{uuid.uuid4().hex}")
 
 
 def canonical_base_path(spark: SparkSession, root: str) -> str:
-    """Where the full migration of ``root`` keeps its base table."""
-    return _dir(spark, "canonical", root) + "/base"
+    """Where the latest full migration of ``root`` keeps its base table."""
+    canonical_build(spark, root)
+    return _built[_build_key(spark, root)][0]
+
+
+def canonical_events_path(spark: SparkSession, root: str) -> str:
+    """Where the latest full migration of ``root`` keeps its canonical table."""
+    canonical_build(spark, root)
+    return _built[_build_key(spark, root)][1]
+
+
+def _build_key(spark: SparkSession, root: str) -> tuple[str, str]:
+    return job_dir(spark), input_tag(root)
 
 
 def canonical_build(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, MigrationInputs]:
-    """(base, canonical events, inputs) of a full migration of ``root``, built once per session."""
+    """(base, canonical events, inputs) of the latest full migration of ``root`` in this session.
+
+    The first use builds it; :func:`migrate_events` builds it anew, for changed sources.
+    """
     inputs = load_inputs(spark, root)
-    key = (job_dir(spark), os.path.abspath(root))
+    key = _build_key(spark, root)
     with _lock:
         paths = _built.get(key)
         if paths is None:
-            out = _dir(spark, "canonical", root)
+            out = _new_dir(spark, "canonical", root)
             paths = (f"{out}/base", f"{out}/events")
             migrate(spark, inputs, *paths)
             _built[key] = paths
@@ -245,18 +269,27 @@ def merge_rule_contexts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- migrations ------------------------------------------------------------
-def migrate_events(spark: SparkSession, root: str) -> DataFrame:
-    """Full rebuild of the canonical event table from every declared source."""
-    out = _dir(spark, "migrate_events", root)
-    return migrate(spark, load_inputs(spark, root), f"{out}/base", f"{out}/events")
+def migrate_events(spark: SparkSession, root: str, include=(), exclude=(),
+                   tables=DEFAULT_SOURCE_TABLES) -> DataFrame:
+    """Full rebuild of the canonical event table from the selected sources.
+
+    ``include``, ``exclude`` and ``tables`` choose the sources as in
+    :func:`~eventfold.plans.migrate.load_inputs`.  Reports that follow use a build
+    of all default sources.
+    """
+    out = _new_dir(spark, "migrate_events", root)
+    inputs = load_inputs(spark, root, include, exclude, tables)
+    events = migrate(spark, inputs, f"{out}/base", f"{out}/events")
+    if inputs.sources == load_inputs(spark, root).sources:
+        with _lock:
+            _built[_build_key(spark, root)] = (f"{out}/base", f"{out}/events")
+    return events
 
 
 def _final_from_stored_base(spark: SparkSession, root: str, job: str, **kwargs) -> DataFrame:
     _, _, inputs = canonical_build(spark, root)
-    base_path = _dir(spark, "canonical", root) + "/base"
-    events_path = _dir(spark, job, root) + "/events"
-    return final_from_base(spark, base_path, inputs.rules, inputs.spec, events_path,
-                           relations=None, **kwargs)
+    return final_from_base(spark, canonical_base_path(spark, root), inputs.rules, inputs.spec,
+                           _new_dir(spark, job, root) + "/events", relations=inputs.relations, **kwargs)
 
 
 def build_final_table(spark: SparkSession, root: str) -> DataFrame:
@@ -266,14 +299,14 @@ def build_final_table(spark: SparkSession, root: str) -> DataFrame:
 
 def migrate_dev_sample(spark: SparkSession, root: str, n: int = 10_000) -> DataFrame:
     """Full migration on at most ``n`` rows per source table."""
-    out = _dir(spark, "migrate_dev_sample", root)
+    out = _new_dir(spark, "migrate_dev_sample", root)
     return migrate(spark, load_inputs(spark, root), f"{out}/base", f"{out}/events", row_limit=n)
 
 
 def migrate_time_range(spark: SparkSession, root: str, start: str = "2024-01-01",
                        end: str = "2024-02-01") -> DataFrame:
     """Migration of events with start <= derived_tstamp < end, filtered before dedupe."""
-    out = _dir(spark, "migrate_time_range", root)
+    out = _new_dir(spark, "migrate_time_range", root)
     return migrate(spark, load_inputs(spark, root), f"{out}/base", f"{out}/events",
                    time_range=(start, end))
 
@@ -291,23 +324,21 @@ def migrate_keep_null_ids(spark: SparkSession, root: str) -> DataFrame:
 def migrate_with_passthrough(spark: SparkSession, root: str) -> DataFrame:
     """Base stage in 'all columns' mode, written and read back."""
     inputs = load_inputs(spark, root)
-    out = _dir(spark, "migrate_with_passthrough", root)
+    out = _new_dir(spark, "migrate_with_passthrough", root)
     return write_table(base_stage(spark, inputs, passthrough=True), f"{out}/base")
 
 
 def write_events_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """The canonical table laid out by event date and sorted by relation."""
     events = canonical_events(spark, root)
-    out = _dir(spark, "write_events_partitioned", root)
+    out = _new_dir(spark, "write_events_partitioned", root)
     stored = write_partitioned(events, f"{out}/events")
     return stored.select(*events.columns, "event_date")
 
 
 def publish_events_view(spark: SparkSession, root: str, view_name: str = "canonical_events") -> DataFrame:
     """The canonical table exposed under a stable view name."""
-    canonical_events(spark, root)
-    path = _dir(spark, "canonical", root) + "/events"
-    return publish_view(spark, view_name, path)
+    return publish_view(spark, view_name, canonical_events_path(spark, root))
 
 
 # ---- reports on the canonical table ---------------------------------------

@@ -7,7 +7,7 @@
   can hold a large share of all events (crawlers), so rows are windowed per
   (device, hour) and only small per-hour summaries are windowed per device.
 * ``stitch_user_identities``: connected components of the device/user graph
-  by iterative min-label propagation, with lineage cut by checkpoints.
+  by alternating star contractions.
 * ``suggest_event_rules`` and ``detect_volume_anomalies``: rule proposals
   learned from classified rows, and robust day-level volume outliers.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.patterns import relation_schema
-from eventfold.session import ensure_checkpoint_dir
+from eventfold.operators.components import connected_components
 from eventfold.sources.sinks import utc_date
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -90,44 +90,24 @@ def sessionize_events(events: DataFrame) -> DataFrame:
         (F.col("_gpos") - session_start + 1).cast("int").alias("event_index"))
 
 
-def stitch_user_identities(spark: SparkSession, events: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def stitch_user_identities(spark: SparkSession, events: DataFrame) -> DataFrame:
     """Identity (smallest user id) and device count of each device's connected component.
 
-    Nodes are device ids and user ids (as stored); every row holding both
-    adds an edge.  Labels start as each node's own key and repeatedly take
-    the smallest label among neighbours until nothing changes.  Each round
-    is checkpointed into the session's checkpoint folder.
+    Nodes are device ids and user ids (as stored); every row holding both links them.
     """
-    ensure_checkpoint_dir(spark)
     dev = F.concat(F.lit("d:"), F.col("domain_userid"))
     usr = F.concat(F.lit("u:"), F.col("user_id"))
-    edges = (events.where(F.col("domain_userid").isNotNull() & F.col("user_id").isNotNull())
-                   .select(dev.alias("a"), usr.alias("b")).distinct())
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    devices = events.where(F.col("domain_userid").isNotNull()).select(dev.alias("node")).distinct()
-    nodes = devices.unionByName(edges.select(F.col("a").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node", "left")
-                         .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                                 (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))
-                         .checkpoint())
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity graph did not converge")
-    comp = labels.groupBy("label").agg(
-        F.min(F.when(F.col("node").startswith("u:"), F.expr("substring(node, 3)"))).alias("identity"),
-        F.count_if(F.col("node").startswith("d:")).alias("component_devices"))
-    return (labels.where(F.col("node").startswith("d:"))
-                  .join(comp, "label")
-                  .select(F.expr("substring(node, 3)").alias("domain_userid"), "identity",
-                          F.col("component_devices").cast("bigint")))
+    links = events.select(dev.alias("a"), usr.alias("b")).dropna().distinct()
+    devices = events.where(F.col("domain_userid").isNotNull()).select(dev.alias("device")).distinct()
+    components = connected_components(links)
+    nodes = (components.where(F.col("node").startswith("u:")).withColumn("device", F.lit(None).cast("string"))
+                       .unionByName(devices.join(components, F.col("device") == F.col("node"), "left"))
+                       .withColumn("component", F.coalesce("component", "device")))
+    found = nodes.groupBy("component").agg(
+        F.min(F.when(F.col("device").isNull(), F.expr("substring(node, 3)"))).alias("identity"),
+        F.count("device").alias("component_devices"))
+    return (nodes.where(F.col("device").isNotNull()).join(found, "component")
+                 .select(F.expr("substring(device, 3)").alias("domain_userid"), "identity", "component_devices"))
 
 
 def normalized_name(name) -> F.Column:
@@ -174,8 +154,10 @@ def suggest_event_rules(events: DataFrame, matched: DataFrame, min_support: int
 def detect_volume_anomalies(events: DataFrame, window_days: int = 28, threshold: float = 3.5) -> DataFrame:
     """Day-level event volume per source schema against its trailing median.
 
-    Every day between a schema's first and last event day is scored, empty
-    days included.  score = (count - median) / scale over the trailing
+    Every day between a schema's first and last usual event day is scored,
+    empty days included.  Stray dates, such as a wrong device clock gives, don't
+    stretch the calendar: a day is usual if its month holds at least a hundredth
+    of the schema's busiest month.  score = (count - median) / scale over the trailing
     ``window_days`` days, where scale is 1.4826 * MAD but at least the
     Poisson noise sqrt(max(median, 1)), so sparse series are not flagged for
     single events.  A day is flagged when |score| exceeds the threshold and
@@ -185,7 +167,11 @@ def detect_volume_anomalies(events: DataFrame, window_days: int = 28, threshold:
                    .groupBy(relation_schema(F.col("source_relation")).alias("source_schema"),
                             utc_date(F.col("derived_tstamp")).alias("event_date"))
                    .agg(F.count(F.lit(1)).alias("events")))
-    spans = daily.groupBy("source_schema").agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi"))
+    months = daily.groupBy("source_schema", F.trunc("event_date", "month").alias("_month")).agg(
+        F.sum("events").alias("_n"), F.min("event_date").alias("_first"), F.max("event_date").alias("_last"))
+    busiest = F.max("_n").over(Window.partitionBy("source_schema"))
+    spans = (months.withColumn("_most", busiest).where(F.col("_n") * 100 >= F.col("_most"))
+                   .groupBy("source_schema").agg(F.min("_first").alias("_lo"), F.max("_last").alias("_hi")))
     calendar = spans.select("source_schema", F.explode(F.sequence("_lo", "_hi")).alias("event_date"))
     filled = calendar.join(daily, ["source_schema", "event_date"], "left").fillna(0, ["events"])
     w = Window.partitionBy("source_schema").orderBy("event_date").rowsBetween(-window_days, -1)

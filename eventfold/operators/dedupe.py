@@ -28,11 +28,12 @@ KEEP = "keep"
 
 
 def content_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
-    """xxhash64 of every column; variants enter as their JSON text."""
+    """xxhash64 of every column and of whether it is NULL; variants enter as their JSON text."""
     parts = []
     for f in df.schema.fields:
         if f.name in exclude:
             continue
+        parts.append(F.col(f.name).isNull())  # the hash itself skips NULLs, wherever they stand
         if isinstance(f.dataType, T.VariantType):
             parts.append(F.to_json(F.col(f.name)))
         else:

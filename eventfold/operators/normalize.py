@@ -76,17 +76,6 @@ def normalize_source(df: DataFrame, relation: str, spec: MigrationSpec,
     return df.select(*cols)
 
 
-def conversion_errors(df: DataFrame, spec: MigrationSpec) -> Column:
-    """True when some non-NULL value of the row fails conversion to its target type."""
-    checks = []
-    for t in spec.targets:
-        if t.type_name in ("string", "json"):
-            continue
-        for _, f in present_aliases(df, t):
-            checks.append(conversion_failed(_quoted(f.name), f.dataType, t.type_name))
-    return reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """``UNION ALL`` by name, as a balanced tree so wide unions plan quickly."""
     if not frames:

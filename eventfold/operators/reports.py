@@ -41,12 +41,12 @@ def report_top_events(events: DataFrame) -> DataFrame:
 def report_context_status(events: DataFrame, spec: MigrationSpec, pattern: str = "web.%") -> DataFrame:
     """UI and email context labels for each event of relations matching ``pattern``."""
     return (events.where(sql_like(F.col("source_relation"), F.lit(pattern)))
+                  .orderBy("source_relation", "event_id")  # the id spreads a busy relation over tasks
                   .select("source_relation", "original_event_name",
                           F.when(has_context(_ctx(spec, UI)), "Has UI Context")
                            .otherwise("No UI Context").alias("ui_status"),
                           F.when(has_context(_ctx(spec, EMAIL)), "Has Email Context")
-                           .otherwise("No Email Context").alias("email_status"))
-                  .orderBy("source_relation"))
+                           .otherwise("No Email Context").alias("email_status")))
 
 
 def report_schema_uris(events: DataFrame, spec: MigrationSpec) -> DataFrame:
@@ -279,10 +279,10 @@ def report_acceptance(base_rows: DataFrame, events: DataFrame, spec: MigrationSp
                    F.count_if(F.col("_unmatched").isNotNull()).alias("unclassified"))
     e = conversion_flags.agg(F.count(F.lit(1)).alias("src_rows"), F.count_if("failed").alias("failed"))
     out = _side_by_side(b, f, e)
-    completeness = (F.col("rows") / (F.col("ids") + F.col("null_rows"))).cast("double")
-    accuracy = F.when(F.col("ctx_rows") == 0, F.lit(1.0)).otherwise(F.col("ctx_ok") / F.col("ctx_rows"))
-    unclassified = F.coalesce(F.col("unclassified") / F.col("rows"), F.lit(0.0))
-    errors = F.coalesce(F.col("failed") / F.col("src_rows"), F.lit(0.0))
+    completeness = F.coalesce(F.try_divide("rows", F.col("ids") + F.col("null_rows")), F.lit(1.0))
+    accuracy = F.when(F.col("ctx_rows") == 0, F.lit(1.0)).otherwise(F.try_divide("ctx_ok", "ctx_rows"))
+    unclassified = F.coalesce(F.try_divide("unclassified", "rows"), F.lit(0.0))
+    errors = F.coalesce(F.try_divide("failed", "src_rows"), F.lit(0.0))
     res = out.select(completeness.alias("completeness"), accuracy.cast("double").alias("context_accuracy"),
                      unclassified.cast("double").alias("unclassified_share"),
                      errors.cast("double").alias("error_share"))
@@ -307,10 +307,6 @@ DELAY_BUCKETS = [("<1m", 60), ("1m-1h", 3600), ("1h-1d", 86400), ("1d-7d", 7 * 8
                  ("7d-30d", 30 * 86400)]
 
 
-def delay_seconds(events: DataFrame) -> Column:
-    return (F.unix_micros(F.col("collector_tstamp")) - F.unix_micros(F.col("derived_tstamp"))) / F.lit(1_000_000)
-
-
 def report_arrival_delay(events: DataFrame) -> DataFrame:
     """Rows per relation and arrival-delay bucket (collector minus event time)."""
     micros = F.unix_micros(F.col("collector_tstamp")) - F.unix_micros(F.col("derived_tstamp"))
@@ -338,7 +334,9 @@ def report_event_time_anomalies(events: DataFrame, span_start: str = "2023-01-01
 def report_event_name_variants(events: DataFrame) -> DataFrame:
     """Original names that differ only in case or surrounding white space."""
     name = F.col("original_event_name")
-    norm = F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+    # upper case first joins letters that differ only there, such as sharp s and ss; of sigma's two lower forms one is kept
+    plain = F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+    norm = F.lower(F.translate(F.upper(plain), "\u03a3", "\u03c3"))
     counts = (events.where(name.isNotNull())
                     .groupBy(norm.alias("norm"), name.alias("variant"))
                     .agg(F.count(F.lit(1)).alias("rows")))

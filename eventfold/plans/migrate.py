@@ -13,6 +13,7 @@ relations, which is known before the plan runs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from eventfold.operators.contexts import FIRST_RULE, context_columns
 from eventfold.operators.dedupe import COLLAPSE, dedupe_ranked
 from eventfold.operators.normalize import build_base
 from eventfold.operators.rules import relation_plan
+from eventfold.session import job_dir
 from eventfold.sources.catalog import (
     DEFAULT_SOURCE_TABLES,
     RuleTables,
@@ -72,8 +74,8 @@ def relations_frame(spark: SparkSession, relations: list[str]) -> DataFrame:
 
 
 def stored_relations(base: DataFrame) -> list[str]:
-    """Distinct relation tags of a stored base table (bounded by the declared tables)."""
-    rows = base.select("source_relation").distinct().limit(MAX_BROADCAST_RELATIONS + 1).collect()
+    """Distinct relation tags of a stored base table: one per source table it was built from."""
+    rows = base.select("source_relation").distinct().collect()
     return [r.source_relation for r in rows if r.source_relation is not None]
 
 
@@ -182,9 +184,13 @@ def rebuild_days(spark: SparkSession, base_path: str, rules: RuleTables, spec: M
     from eventfold.sources.sinks import utc_date
     base = spark.read.parquet(base_path)
     wanted = [F.lit(d).cast("date") for d in days]
-    touched = (base.where(utc_date(F.col("derived_tstamp")).isin(*wanted))
-                   .select(F.col("event_id").alias("_touched")).distinct())
-    subset = base.join(touched, base["event_id"].eqNullSafe(touched["_touched"]), "left_semi")
+    # stored first, so that Spark knows how few ids there are when it picks the join
+    touched = write_table(base.where(utc_date(F.col("derived_tstamp")).isin(*wanted))
+                              .select(F.col("event_id").alias("_touched")).distinct(),
+                          job_dir(spark, "rebuilt-ids", uuid.uuid4().hex))
+    subset = base.join(touched, base["event_id"] == touched["_touched"], "left_semi")
+    if not touched.where(F.col("_touched").isNull()).isEmpty():
+        subset = subset.unionByName(base.where(F.col("event_id").isNull()))
     rebuilt = final_stage(spark, subset, rules, spec, relations)
     return overwrite_partitions(rebuilt, partitioned_path, days, keys)
 

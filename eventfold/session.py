@@ -15,15 +15,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job tables.
 
     ``spark.checkpoint.dir`` of the session, else the context's checkpoint
-    folder, else the session's warehouse folder (where Spark keeps managed
-    tables).
+    folder.  Without either there is no folder that all executors are known to
+    share, and jobs stop with an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

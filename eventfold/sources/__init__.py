@@ -1,39 +0,0 @@
-"""Where events come from and where migrated tables go."""
-
-from eventfold.sources.catalog import (
-    DEFAULT_SOURCE_TABLES,
-    RULE_TABLES,
-    RuleTables,
-    SourceTable,
-    load_rules,
-    load_spec,
-    read_sources,
-    relation_tag,
-    select_sources,
-)
-from eventfold.sources.sinks import (
-    append_new_events,
-    publish_view,
-    read_table,
-    rebuild_days,
-    write_partitioned,
-    write_table,
-)
-
-__all__ = [
-    "DEFAULT_SOURCE_TABLES",
-    "RULE_TABLES",
-    "RuleTables",
-    "SourceTable",
-    "append_new_events",
-    "load_rules",
-    "load_spec",
-    "publish_view",
-    "read_sources",
-    "read_table",
-    "rebuild_days",
-    "relation_tag",
-    "select_sources",
-    "write_partitioned",
-    "write_table",
-]

@@ -47,10 +47,7 @@ class SourceTable:
 
     table: str
     path: str
-
-    @property
-    def relation(self) -> str:
-        return relation_tag(self.table)
+    relation: str
 
     @property
     def schema_name(self) -> str:
@@ -62,7 +59,16 @@ def table_path(root: str, table: str) -> str:
 
 
 def declared_sources(root: str, tables=DEFAULT_SOURCE_TABLES) -> list[SourceTable]:
-    return [SourceTable(t, table_path(root, t)) for t in tables]
+    """The declared tables, each a table name or a pair (schema, name).
+
+    A pair ``("listen_ios", "screens")`` declares the table ``listen_ios_screens``
+    as the relation ``listen_ios.screens``, for schemas that hold an underscore.
+    """
+    out = []
+    for t in tables:
+        name, relation = (t, relation_tag(t)) if isinstance(t, str) else ("_".join(t), ".".join(t).lower())
+        out.append(SourceTable(name, table_path(root, name), relation))
+    return out
 
 
 def select_sources(sources: list[SourceTable], include=(), exclude=()) -> list[SourceTable]:
@@ -94,11 +100,6 @@ def read_sources(spark: SparkSession, sources: list[SourceTable]) -> dict[str, D
     return {s.relation: spark.read.parquet(s.path) for s in sources}
 
 
-def selection_frame(spark: SparkSession, sources: list[SourceTable]) -> DataFrame:
-    """The selected relations as a one-column DataFrame."""
-    return spark.createDataFrame([(s.relation,) for s in sources], "source_relation string")
-
-
 @dataclass(frozen=True)
 class RuleTables:
     """The three rule tables, as DataFrames (read lazily, never collected whole)."""

@@ -127,10 +127,18 @@ def rebuild_days(rebuilt: DataFrame, path: str, days, keys=("source_relation",))
     """Overwrite the partitions of ``days`` with the rows of ``rebuilt`` dated in them.
 
     ``rebuilt`` holds canonical events (without event_date) of a fresh build;
-    partitions outside ``days`` are left as they are.
+    partitions outside ``days`` are left as they are, and a day without rows
+    becomes empty.
     """
     spark = rebuilt.sparkSession
     wanted = [F.lit(d).cast("date") for d in days]
+    before = read_table(spark, path)
+    stored = {r["event_date"] for r in
+              before.where(F.col("event_date").isin(*wanted)).select("event_date").distinct().collect()}
     rows = with_event_date(rebuilt).where(F.col("event_date").isin(*wanted))
+    filled = {r["event_date"] for r in rows.select("event_date").distinct().collect()}
     overwrite_days(rows, path, keys)
+    nothing = spark.createDataFrame([], before.drop("event_date").schema)
+    for day in stored - filled:
+        nothing.write.mode("overwrite").parquet(f"{path}/event_date={day}")
     return read_table(spark, path)

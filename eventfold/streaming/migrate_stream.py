@@ -28,7 +28,6 @@ tables are static and joined by broadcast.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +70,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been committed."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created during the current micro-batch."""
     jvm = spark.sparkContext._jvm
@@ -93,8 +97,14 @@ class CanonicalUpsert:
         self.spark, self.inputs, self.table_path = spark, inputs, table_path
         self.work_dir, self.buckets, self.mode = work_dir, buckets, mode
         self.plan = relation_plan(relations_frame(spark, inputs.relations), inputs.rules, inputs.spec)
-        # Staging folders of this run; a replay after a stop uses fresh ones.
-        self.run_token = uuid.uuid4().hex
+        self.buckets = self._stored_buckets(buckets)
+
+    def _stored_buckets(self, buckets: int) -> int:
+        """The bucket count the table was created with; a later count would leave rows in old buckets."""
+        path = f"{self.work_dir}/layout"
+        if not _complete(self.spark, path):
+            self.spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).first()["buckets"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -102,7 +112,12 @@ class CanonicalUpsert:
         enriched = rows.join(F.broadcast(self.plan.drop("relation_rank")), "source_relation", "left")
         canonical = project_canonical(enriched, self.inputs.spec, self.mode).withColumn(
             "id_bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int"))
-        stage = f"{self.work_dir}/staging/run={self.run_token}/batch={batch_id}"
+        # named by batch, so that a replay after a stop finds what was staged
+        stage = f"{self.work_dir}/staging/batch={batch_id}"
+        if _complete(spark, f"{stage}/merged"):
+            # the stop came while buckets were replaced: the table may lack some, the merged copy has all
+            self._replace_buckets(f"{stage}/merged")
+            return
         canonical.write.mode("overwrite").parquet(f"{stage}/changed")
         changed = spark.read.parquet(f"{stage}/changed")
         touched = [r.id_bucket for r in changed.select("id_bucket").distinct().collect()]
@@ -121,13 +136,16 @@ class CanonicalUpsert:
         else:
             merged, changes = changed, new_groups
         change_path = f"{self.work_dir}/changes/batch_id={batch_id}"
-        if not _exists(spark, change_path):
+        if not _complete(spark, change_path):
             changes.write.mode("overwrite").parquet(change_path)
         merged.write.mode("overwrite").parquet(f"{stage}/merged")
-        (spark.read.parquet(f"{stage}/merged").write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(self.table_path))
+        self._replace_buckets(f"{stage}/merged")
         _remove_own(spark, stage)
 
+    def _replace_buckets(self, merged: str) -> None:
+        (self.spark.read.parquet(merged).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(self.table_path))
+
 
 def stream_migrate_events(spark: SparkSession, inputs: MigrationInputs, landings: list[Landing],
                           out_dir: str, *, max_files: int | None = None, buckets: int = DEFAULT_BUCKETS,
