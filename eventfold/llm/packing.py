@@ -50,7 +50,7 @@ class _Ids:
         out = []
         for text in texts:
             parts = (text or "").replace("\n", " ").split(" ")
-            new = list(set(parts) - self.known.keys())
+            new = [part for part in set(parts) if part not in self.known]
             if new:
                 if len(self.known) > _REMEMBERED:
                     self.known = {"": b""}
@@ -145,16 +145,17 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _improved(bins: list[list[int]], lengths: list[int], capacity: int, tries: int = 50_000) -> list[list[int]]:
+def _improved(bins: list[list[int]], lengths: list[int], capacity: int, tries: int = 5_000) -> list[list[int]]:
     """Move and swap items from emptier to fuller bins while that raises the sum of squared fills.
 
     A fuller bin that gains what an emptier one loses always raises the sum.  The
-    emptiest bins give first and the fullest take first, until no swap is left or
-    ``tries`` pairs of bins have been looked at.
+    emptiest bins give first and the fullest take first, until no fewer bins could
+    hold the items, no swap is left, or ``tries`` pairs of bins have been looked at.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
+    fewest = -(-sum(fill) // capacity)
     changed = True
-    while changed and tries > 0:
+    while changed and tries > 0 and sum(map(bool, bins)) > fewest:
         open_ = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))
         changed = False
         for giver in open_:
@@ -183,7 +184,7 @@ def _best_swap(giver: list[int], taker: list[int], lengths: list[int],
     """
     best = None
     back = {0: ()}
-    shortest = sorted(taker, key=lengths.__getitem__)[:64]
+    shortest = sorted(taker, key=lengths.__getitem__)[:16]
     for n, i in enumerate(shortest):
         back.setdefault(lengths[i], (i,))
         for j in shortest[:n]:
