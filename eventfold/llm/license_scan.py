@@ -5,7 +5,7 @@ known licence sentences, and the identifiers found, in the order of the text,
 are matched against the rules.  Rules are tried in order and take the sentences
 they match, so a licence whose text continues another's comes first.  Sentences
 are read twice, with line breaks as ends (notices on a line of their own) and
-without (licence texts that wrap).
+with only blank lines as ends (licence texts that wrap).
 
 Everything runs as DataFrame functions on one row at a time.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier and wording of each known sentence, in lower case without punctuation.
+#: Identifier and wording of each known sentence or clause, as ``_ENDS`` cuts it, in lower case without punctuation.
 SENTENCES = {
     "mit notice": "released under the mit license",
     "mit notice 2": "licensed under the mit license",
@@ -31,19 +31,26 @@ SENTENCES = {
     "mit condition": "the above copyright notice and this permission notice shall be included in all copies or "
                      "substantial portions of the software",
     "apache 2 notice": "licensed under the apache license version 2 0",
-    "apache 2 header": "licensed under the apache license version 2 0 the license you may not use this file except in "
-                       "compliance with the license",
+    "apache 2 header": "licensed under the apache license version 2 0 the license",
     "gpl 2 notice": "this work is licensed under the gnu general public license version 2",
     "gpl 3 notice": "this work is licensed under the gnu general public license version 3",
-    "gpl 2 header": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                    "general public license as published by the free software foundation either version 2 of the "
-                    "license or at your option any later version",
-    "gpl 3 header": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                    "general public license as published by the free software foundation either version 3 of the "
-                    "license or at your option any later version",
+    "gpl 2 header": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                    "published by the free software foundation either version 2 of the license or at your option any "
+                    "later version",
+    "gpl 2 only header": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                         "published by the free software foundation version 2",
+    "gpl 3 header": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                    "published by the free software foundation either version 3 of the license or at your option any "
+                    "later version",
+    "gpl 3 only header": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                         "published by the free software foundation version 3",
     "cc by notice": "licensed under cc by 4 0",
     "cc by-sa notice": "licensed under cc by sa 4 0",
     "cc by-nc notice": "licensed under cc by nc 4 0",
+    "cc by header": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc by-sa header": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc by-nc header": "this work is licensed under a creative commons attribution noncommercial 4 0 international "
+                       "license",
     "bsd grant": "redistribution and use in source and binary forms with or without modification are permitted provided "
                  "that the following conditions are met",
     "bsd source": "redistributions of source code must retain the above copyright notice this list of conditions and "
@@ -61,12 +68,17 @@ RULES = (
     ("BSD-2-Clause", ("bsd grant", "bsd source", "bsd binary")),
     ("GPL-3.0-or-later", ("gpl 3 header",)),
     ("GPL-2.0-or-later", ("gpl 2 header",)),
+    ("GPL-3.0-only", ("gpl 3 only header",)),
     ("GPL-3.0-only", ("gpl 3 notice",)),
+    ("GPL-2.0-only", ("gpl 2 only header",)),
     ("GPL-2.0-only", ("gpl 2 notice",)),
     ("Apache-2.0", ("apache 2 header",)),
     ("Apache-2.0", ("apache 2 notice",)),
+    ("CC-BY-NC-4.0", ("cc by-nc header",)),
     ("CC-BY-NC-4.0", ("cc by-nc notice",)),
+    ("CC-BY-SA-4.0", ("cc by-sa header",)),
     ("CC-BY-SA-4.0", ("cc by-sa notice",)),
+    ("CC-BY-4.0", ("cc by header",)),
     ("CC-BY-4.0", ("cc by notice",)),
     ("MIT", ("mit notice",)),
     ("MIT", ("mit notice 2",)),
@@ -74,8 +86,10 @@ RULES = (
 )
 #: Every known sentence has one of these, in any case; texts without them need no closer look.
 _HINT = r"(?i)licens|redistribution|permission"
-#: Ends of sentences and clauses that licence texts set apart, such as numbered conditions.
-_ENDS = r"[.!?:;]\s+(?:\(?(?:\d|[a-z]|[ivx]+)[.)]\s+|[*-]\s+)?"
+#: Ends of paragraphs, sentences and clauses that licence texts set apart, such as numbered conditions.  A semicolon
+#: before a version is none, since some notices have a comma there.
+_ENDS = (r"(?:(?:[.!?:]|;(?!\W+(?i:either\W+)?(?i:version)\b))\s|\n[^\p{L}\p{N}\n]*\n)\s*"
+         r"(?:\(?(?:\d|[a-z]|[ivx]+)[.)]\s+|[*-]\s+)?")
 _LINES = _ENDS + r"|\s*\n\s*(?:\(?\d[.)]\s+|[*-]\s+)?"
 
 

@@ -28,3 +28,51 @@ def test_declared_licenses(documents):
     assert [found[i] for i in range(len(texts))] == list(texts.values())
     assert license_scan.declared_licenses(docs.unionByName(docs)).count() == 2 * len(texts)
     assert license_scan.declared_licenses(docs.limit(0)).collect() == []
+
+
+GPL = """Copyright (C) 2020  A. Writer
+
+This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1}.
+
+This program is distributed in the hope that it will be useful,"""
+CC = "A Title by A. Writer\n\nThis work is licensed under a Creative Commons {} 4.0\nInternational License. To view a copy"
+HEADERS = {
+    """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""": "MIT",
+    "Copyright 2020 A. Writer\n\n" + BSD: "BSD-2-Clause",
+    "Copyright 2020 A. Writer\n\n" + BSD + "\n" + NAMES: "BSD-3-Clause",
+    """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""": "Apache-2.0",
+    GPL.format(":", ", either version 3 of the License, or\n(at your option) any later version"): "GPL-3.0-or-later",
+    GPL.format(";", "; either version 2 of the License, or\n(at your option) any later version"): "GPL-2.0-or-later",
+    GPL.format(":", ", version 3"): "GPL-3.0-only",
+    GPL.format(";", "; version 2"): "GPL-2.0-only",
+    CC.format("Attribution"): "CC-BY-4.0",
+    CC.format("Attribution-ShareAlike"): "CC-BY-SA-4.0",
+    CC.format("Attribution-NonCommercial"): "CC-BY-NC-4.0",
+}
+
+
+def test_official_headers_of_every_licence(documents):
+    assert set(HEADERS.values()) == {name for name, _ in license_scan.RULES}
+    commented = [" * " + text.replace("\n", "\n * ") for text in HEADERS]
+    found = license_scan.declared_licenses(documents([*HEADERS, *commented])).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == [[name] for name in HEADERS.values()] * 2
