@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -145,56 +146,90 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _improved(bins: list[list[int]], lengths: list[int], capacity: int, tries: int = 5_000) -> list[list[int]]:
+def _improved(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Move and swap items from emptier to fuller bins while that raises the sum of squared fills.
 
     A fuller bin that gains what an emptier one loses always raises the sum.  The
-    emptiest bins give first and the fullest take first, until no fewer bins could
-    hold the items, no swap is left, or ``tries`` pairs of bins have been looked at.
+    emptiest bin gives first, to any fuller one, until no fewer bins could hold
+    the items or no swap is left.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
-    fewest = -(-sum(fill) // capacity)
+    used = sum(map(bool, bins))
+    fewest = max(-(-sum(fill) // capacity), sum(2 * size > capacity for size in lengths))
     changed = True
-    while changed and tries > 0 and sum(map(bool, bins)) > fewest:
-        open_ = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))
+    while changed and used > fewest:
         changed = False
-        for giver in open_:
-            for taker in reversed(open_):
-                if not bins[giver] or tries <= 0:
-                    break
-                if taker == giver or not fill[giver] <= fill[taker] < capacity:
-                    continue
-                tries -= 1
-                swap = _best_swap(bins[giver], bins[taker], lengths, capacity - fill[taker])
-                if swap:
-                    gain, out, back = swap
-                    bins[giver] = [i for i in bins[giver] if i != out] + list(back)
-                    bins[taker] = [i for i in bins[taker] if i not in back] + [out]
-                    fill[giver] -= gain
-                    fill[taker] += gain
-                    changed = True
+        takers = _Takers(capacity)
+        queue = [(fill[b], b) for b in range(len(bins)) if 0 < fill[b] < capacity]
+        heapify(queue)
+        for level, b in queue:
+            takers.put(b, bins[b], lengths, capacity - level)
+        while queue and used > fewest:
+            level, giver = heappop(queue)
+            if giver not in takers.back or level != fill[giver]:
+                continue
+            takers.drop(giver)
+            while swap := takers.best_swap(bins[giver], lengths):
+                gain, out, taker, back = swap
+                bins[giver] = [i for i in bins[giver] if i != out] + list(back)
+                bins[taker] = [i for i in bins[taker] if i not in back] + [out]
+                fill[giver] -= gain
+                fill[taker] += gain
+                takers.drop(taker)
+                if fill[taker] < capacity:
+                    takers.put(taker, bins[taker], lengths, capacity - fill[taker])
+                    heappush(queue, (fill[taker], taker))
+                changed = True
+            used -= not bins[giver]
     return bins
 
 
-def _best_swap(giver: list[int], taker: list[int], lengths: list[int],
-               room: int) -> tuple[int, int, tuple[int, ...]] | None:
-    """(gain, item to give, items to take back) that fills most of the room, or None.
+class _Takers:
+    """Bins with room, found by the total length of what they can give back: nothing, an item or two."""
 
-    The item is moved for nothing, for one item or for two.
-    """
-    best = None
-    back = {0: ()}
-    shortest = sorted(taker, key=lengths.__getitem__)[:16]
-    for n, i in enumerate(shortest):
-        back.setdefault(lengths[i], (i,))
-        for j in shortest[:n]:
-            back.setdefault(lengths[i] + lengths[j], (j, i))
-    for out in giver:
-        for size, items in back.items():
-            gain = lengths[out] - size
-            if 0 < gain <= room and (best is None or gain > best[0]):
-                best = gain, out, items
-    return best
+    def __init__(self, capacity: int):
+        self.back: dict[int, dict[int, tuple[int, ...]]] = {}
+        self.room: dict[int, int] = {}
+        self.by_size: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        #: For each total given back, the longest item that a bin can take for it.
+        self.reach = np.full(capacity + 1, -1)
+
+    def put(self, b: int, members: list[int], lengths: list[int], room: int) -> None:
+        alike = defaultdict(list)
+        for i in members:
+            alike[lengths[i]].append(i)
+        few = [i for same in alike.values() for i in same[:2]]
+        back = {0: ()} | {lengths[i]: (i,) for i in few}
+        for n, i in enumerate(few):
+            for j in few[:n]:
+                back.setdefault(lengths[i] + lengths[j], (j, i))
+        self.back[b], self.room[b] = back, room
+        for size in back:
+            heappush(self.by_size[size], (-room, b))
+            self.reach[size] = max(self.reach[size], size + room)
+
+    def drop(self, b: int) -> None:
+        gone = self.back.pop(b)
+        del self.room[b]
+        for size in gone:
+            found = self.by_size[size]
+            while found and not (self.room.get(found[0][1]) == -found[0][0] and size in self.back[found[0][1]]):
+                heappop(found)
+            self.reach[size] = size - found[0][0] if found else -1
+
+    def best_swap(self, giver: list[int], lengths: list[int]) -> tuple[int, int, int, tuple[int, ...]] | None:
+        """(gain, item to give, taker, items to take back) that moves most from the giver, or None."""
+        best = None
+        for size, out in {lengths[i]: i for i in giver}.items():
+            enough = self.reach[:size] >= size
+            least = int(enough.argmax())
+            if enough[least] and (best is None or size - least > best[0]):
+                best = size - least, out, least
+        if best is None:
+            return None
+        gain, out, least = best
+        taker = self.by_size[least][0][1]
+        return gain, out, taker, self.back[taker][least]
 
 
 def assembled(documents: DataFrame, places: DataFrame, tokenizer_file: str,

@@ -37,6 +37,13 @@ def test_swaps_empty_a_sequence():
     assert sorted(sum(lengths[i] for i in b) for b in bins if b) == [10, 10]
 
 
+def test_swaps_go_on_over_thousands_of_open_sequences():
+    rng = np.random.default_rng(1)
+    lengths = sorted(rng.integers(1000, 2501, 20_000).tolist(), reverse=True)
+    fewest, best_fit = -(-sum(lengths) // 4096), len(packing._best_fit(lengths, 4096))
+    assert max(packing.packed(lengths, 4096)[0]) + 1 - fewest < 0.6 * (best_fit - fewest)
+
+
 def test_documents_come_back_whole(documents, tokenizer_file):
     texts = ["Hello, World! don't\t\n stop 123", None, "", "é " * 9, "a\x1cb　c\x0bd <|endoftext|> x",
              " ".join(f"word{i}" for i in range(20_000)), "same", "same"]
