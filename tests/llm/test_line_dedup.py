@@ -53,3 +53,27 @@ def test_repeats_within_a_long_document_and_repeated_rows(documents):
     assert line_dedup.remove_spans(twice, line_dedup.repeated_spans(twice)).count() == 2
     assert line_dedup.repeated_spans(docs.limit(0)).collect() == []
     assert line_dedup.repeated_spans(docs.withColumn("doc_id", F.lit(None).cast("long"))).collect() == []
+
+
+def test_every_passage_of_51_words_is_found():
+    for seed in range(300):
+        passage = prose(51, seed)
+        one, two = (f"{prose(20, seed + n)} {passage} {prose(20, seed + n + 500)}" for n in (1000, 2000))
+        assert {s[4] for s in line_dedup.stretches(one)} & {s[4] for s in line_dedup.stretches(two)}
+
+
+def test_phrases_from_different_documents_are_no_passage(documents):
+    phrases = [prose(12, seed).replace(".", "") for seed in range(30, 36)]
+    docs = documents([f"{prose(20, 40 + i)}\n{p}\n{prose(20, 50 + i)}" for i, p in enumerate(phrases)]
+                     + ["\n".join(phrases)])
+    assert line_dedup.repeated_spans(docs).collect() == []
+
+
+def test_passages_without_spaces(documents):
+    rng = random.Random(6)
+    # Invented text of random Chinese characters.
+    clause = lambda n: "".join(chr(rng.randrange(0x4e00, 0x9000)) for _ in range(n))
+    passage = "，".join(clause(15) for _ in range(8))
+    docs = documents([clause(30) + passage + clause(30), clause(25) + passage + clause(35)])
+    [span] = line_dedup.repeated_spans(docs).collect()
+    assert span["doc_id"] == 1 and span["words"] >= 45
