@@ -156,8 +156,9 @@ def detect_volume_anomalies(events: DataFrame, window_days: int = 28, threshold:
 
     Every day between a schema's first and last usual event day is scored,
     empty days included.  Stray dates, such as a wrong device clock gives, don't
-    stretch the calendar: a day is usual if its month holds at least a hundredth
-    of the schema's busiest month.  score = (count - median) / scale over the trailing
+    stretch the calendar, but stay in the result: they are under a week of event
+    days with over ``window_days`` days to any others, and hold at most ten events
+    or stand over a year apart.  score = (count - median) / scale over the trailing
     ``window_days`` days, where scale is 1.4826 * MAD but at least the
     Poisson noise sqrt(max(median, 1)), so sparse series are not flagged for
     single events.  A day is flagged when |score| exceeds the threshold and
@@ -167,14 +168,21 @@ def detect_volume_anomalies(events: DataFrame, window_days: int = 28, threshold:
                    .groupBy(relation_schema(F.col("source_relation")).alias("source_schema"),
                             utc_date(F.col("derived_tstamp")).alias("event_date"))
                    .agg(F.count(F.lit(1)).alias("events")))
-    months = daily.groupBy("source_schema", F.trunc("event_date", "month").alias("_month")).agg(
-        F.sum("events").alias("_n"), F.min("event_date").alias("_first"), F.max("event_date").alias("_last"))
-    busiest = F.max("_n").over(Window.partitionBy("source_schema"))
-    spans = (months.withColumn("_most", busiest).where(F.col("_n") * 100 >= F.col("_most"))
-                   .groupBy("source_schema").agg(F.min("_first").alias("_lo"), F.max("_last").alias("_hi")))
+    by_date = Window.partitionBy("source_schema").orderBy("event_date")
+    apart = F.datediff("event_date", F.lag("event_date").over(by_date)) > window_days
+    stretches = (daily.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int"))
+                      .withColumn("_stretch", F.sum("_apart").over(by_date))
+                      .groupBy("source_schema", "_stretch")
+                      .agg(F.sum("events").alias("_n"), F.count(F.lit(1)).alias("_days"),
+                           F.min("event_date").alias("_first"), F.max("event_date").alias("_last")))
+    in_order = Window.partitionBy("source_schema").orderBy("_stretch")
+    gap = F.least(F.datediff("_first", F.lag("_last").over(in_order)), F.datediff(F.lead("_first").over(in_order), "_last"))
+    stray = F.col("_gap").isNotNull() & (F.col("_days") < 7) & ((F.col("_n") <= 10) | (F.col("_gap") > 366))
+    spans = (stretches.withColumn("_gap", gap).where(~stray)
+                      .groupBy("source_schema").agg(F.min("_first").alias("_lo"), F.max("_last").alias("_hi")))
     calendar = spans.select("source_schema", F.explode(F.sequence("_lo", "_hi")).alias("event_date"))
-    filled = calendar.join(daily, ["source_schema", "event_date"], "left").fillna(0, ["events"])
-    w = Window.partitionBy("source_schema").orderBy("event_date").rowsBetween(-window_days, -1)
+    filled = calendar.join(daily, ["source_schema", "event_date"], "full").fillna(0, ["events"])
+    w = Window.partitionBy("source_schema").orderBy(F.unix_date("event_date")).rangeBetween(-window_days, -1)
     with_hist = filled.withColumn("_hist", F.collect_list("events").over(w))
     median = F.expr("get(array_sort(_hist), cast(floor((size(_hist) - 1) / 2) as int))")
     scored = with_hist.withColumn("expected", median.cast("double"))

@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventfold.operators import analytics
 
@@ -123,3 +124,14 @@ def test_volume_anomalies_flags_a_spike(spark):
                                      "source_relation string, app_id string")
     flagged = analytics.detect_volume_anomalies(df).where("is_anomaly").collect()
     assert [r.event_date.isoformat() for r in flagged] == ["2024-04-05"]
+
+
+def test_volume_anomalies_keep_quiet_months_beside_a_flood(spark):
+    # Made-up volumes: a flood in the second month, then a collapse to one event a day, and one wrong clock.
+    volume = {d: 10 if d < 31 else 2000 if d < 60 else 1 for d in range(100)} | {5000: 1}
+    df = (spark.createDataFrame(list(volume.items()), "day int, n int")
+               .select(F.explode(F.sequence(F.lit(1), "n")), F.lit("web.pages").alias("source_relation"),
+                       F.timestamp_add("DAY", "day", F.lit(BASE)).alias("derived_tstamp")))
+    rows = analytics.detect_volume_anomalies(df).orderBy("event_date").collect()
+    assert [r.events for r in rows] == list(volume.values())
+    assert rows[31].is_anomaly and rows[60].is_anomaly and not rows[-1].is_anomaly
