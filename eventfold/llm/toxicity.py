@@ -6,6 +6,9 @@ ordinary one, equally long.  A text is read in windows of one word.  A window is
 evidence if the toxic dictionary compresses it to at most ``longest`` bytes, and
 the ordinary one needs at least ``gain`` more; both thresholds are calibrated on
 the training texts, and so is the share of toxic texts for each count of evidence.
+Long texts hold some evidence by chance, so short, long and very long texts have
+shares of their own, which start from the common ones and follow the training texts
+of that length.
 
 A zstandard match costs about as much as a short word, so each byte is written as
 three before it is compressed.
@@ -26,21 +29,22 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.llm.tables import store
 
 _WINDOW = re.compile(r"\w{1,40}")
 _TRIPLED = [bytes((c * factor + shift) % 256 for c in range(256)) for factor, shift in ((1, 0), (37, 11), (91, 57))]
-#: Counts of evidence that are told apart.
-_COUNTS = 8
+#: Least counts of evidence that are told apart, and least windows of long and very long texts.
+_COUNTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 12, 20, 40, 80])
+_LONG = np.array([400, 4000])
 _REMEMBERED = 2_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries' text, the thresholds, and the score for 0, 1, 2 ... windows of evidence."""
+    """Both dictionaries' text, the thresholds, and the score for each length and count of evidence."""
 
     toxic: bytes
     ordinary: bytes
@@ -50,18 +54,21 @@ class ToxicityModel:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, per_class: int = 1500,
-                    max_chars: int = 20_000) -> DataFrame:
+                    max_chars: int = 30_000_000) -> DataFrame:
     """(text, toxic) of at most ``per_class`` toxic and twice as many ordinary documents.
 
-    Which ones depends on a hash of ``doc_id`` alone.  Texts over ``max_chars``
-    are left to the others, so the sample's size is bounded.
+    Which ones depends on a hash of ``doc_id`` alone.  Texts are whole, whatever
+    their length; only if those of a class exceed ``max_chars`` together are its
+    longest left out, so the sample's size is bounded.
     """
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     parts = [labels.where(F.col("toxic") == c).orderBy(*order).limit(n)
              for c, n in ((1, per_class), (0, 2 * per_class))]
     chosen = store(parts[0].unionByName(parts[1]).select(F.col("doc_id").alias("_id"), "toxic").distinct(), "labels")
-    return (documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-                     .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic"))
+    held = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.length("text"), "doc_id"))
+    return (documents.select("doc_id", "text").where(F.col("text").isNotNull())
+                     .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+                     .withColumn("_held", held).where(F.col("_held") <= max_chars).select("text", "toxic"))
 
 
 def fit(sample: DataFrame, significance: float = 5.0) -> ToxicityModel:
@@ -89,18 +96,19 @@ def fit(sample: DataFrame, significance: float = 5.0) -> ToxicityModel:
     ordinary = _spaced(common)[:max(len(toxic), 8)]
     base = (total[1] + 1) / (len(rows) + 2)
     if not toxic_words:
-        return ToxicityModel(b" " * 8, b" " * 8, 0, 0, (base,) * _COUNTS)
+        return ToxicityModel(b" " * 8, b" " * 8, 0, 0, (base,) * len(_COUNTS) * (len(_LONG) + 1))
     lengths = _Lengths(toxic, ordinary)
     limits = sorted({lengths(w)[0] for w in toxic_words})
     sizes = {w: lengths(w, limits[-1]) for w in set().union(*map(set, windows))}
     near = [[sizes[w] for w in found if sizes[w][0] <= limits[-1]] for found in windows]
+    sizes_of_texts = np.array([len(found) for found in windows])
     best = None
     for longest in limits:
         for gain in (1, 3, 5, 7):
             counts = np.array([sum(one <= longest and two - one >= gain for one, two in found) for found in near])
-            counts = np.minimum(counts, _COUNTS - 1)
-            scores = _shares(counts, label, base)
-            chance = np.clip(np.array(scores)[counts], 1e-6, 1 - 1e-6)
+            places = _places(counts, sizes_of_texts)
+            scores = _shares(places, label, base)
+            chance = np.clip(np.array(scores)[places], 1e-6, 1 - 1e-6)
             fit_ = np.where(label == 1, np.log(chance), np.log(1 - chance)).sum()
             if best is None or fit_ > best[0]:
                 best = fit_, longest, gain, scores
@@ -114,8 +122,9 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
         evidence = _evidence_of(model)
         if len(evidence) > _REMEMBERED:
             evidence.clear()
-        counts = [sum(map(evidence.__getitem__, _WINDOW.findall(t.lower()))) if t else 0 for t in texts.to_pylist()]
-        return pa.array(np.array(model.scores)[np.minimum(counts, _COUNTS - 1)], pa.float64())
+        windows = [_WINDOW.findall(t.lower()) if t else [] for t in texts.to_pylist()]
+        counts = [sum(map(evidence.__getitem__, found)) for found in windows]
+        return pa.array(np.array(model.scores)[_places(counts, list(map(len, windows)))], pa.float64())
 
     return score(text)
 
@@ -173,9 +182,31 @@ def _evidence_of(model: ToxicityModel) -> _Evidence:
     return _Evidence(model)
 
 
-def _shares(counts: np.ndarray, label: np.ndarray, base: float) -> tuple[float, ...]:
-    """Share of toxic texts for each count of evidence, smoothed towards that of all with any, and never falling."""
-    some = label[counts > 0]
-    expected = [base] + [(some.sum() + base) / (len(some) + 1)] * (_COUNTS - 1)
-    shares = [(label[counts == n].sum() + e) / ((counts == n).sum() + 1) for n, e in enumerate(expected)]
-    return tuple(float(s) for s in np.maximum.accumulate(shares))
+def _places(counts: np.ndarray | list[int], windows: np.ndarray | list[int]) -> np.ndarray:
+    """Where the scores hold that of texts with so much evidence among so many windows."""
+    count = np.searchsorted(_COUNTS, np.asarray(counts, np.int64), "right") - 1
+    return np.searchsorted(_LONG, np.asarray(windows, np.int64), "right") * len(_COUNTS) + count
+
+
+def _shares(places: np.ndarray, label: np.ndarray, base: float) -> tuple[float, ...]:
+    """Share of toxic texts for each length and count of evidence, never falling as the count grows.
+
+    Shares of all lengths are smoothed towards that of all texts with any
+    evidence, and those of one length towards those of all.
+    """
+    levels = len(_COUNTS)
+    texts = np.bincount(places, minlength=levels * (len(_LONG) + 1)).reshape(-1, levels)
+    toxic = np.bincount(places, label, texts.size).reshape(-1, levels)
+    some = (toxic[:, 1:].sum() + base) / (texts[:, 1:].sum() + 1)
+    every = _rising(toxic.sum(0) + np.array([base] + [some] * (levels - 1)), texts.sum(0) + 1)
+    return tuple(share for t, n in zip(toxic, texts) for share in _rising(t + every, n + 1))
+
+
+def _rising(toxic: np.ndarray, texts: np.ndarray) -> list[float]:
+    """Shares of toxic texts, where neighbours whose shares would fall are taken together."""
+    pools = []
+    for t, n in zip(toxic.tolist(), texts.tolist()):
+        pools.append((t, n, 1))
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
+            pools[-2:] = [tuple(map(sum, zip(*pools[-2:])))]
+    return [t / n for t, n, width in pools for _ in range(width)]

@@ -50,3 +50,14 @@ def test_sample_is_bounded(documents, spark):
                                    "doc_id long, toxic int, text string")
     rows = toxicity.training_sample(docs, labels, per_class=5).collect()
     assert len(rows) <= 15 and {r["toxic"] for r in rows} == {0, 1}
+
+
+def test_long_clean_texts_stay_clean(spark, documents):
+    # Long clean texts quote an insult now and then.
+    long = lambda i: " ".join(text(False, 100 * i + n) + (" " + INSULTS[n % 3] if n % 20 == 0 else "") for n in range(100))
+    docs = documents([text(i % 4 == 0, i) if i < 200 else long(i) for i in range(230)])
+    labels = spark.createDataFrame([(i, int(i < 200 and i % 4 == 0)) for i in range(220)], "doc_id long, toxic int")
+    model = toxicity.fit(toxicity.training_sample(docs, labels))
+    scores = [r["s"] for r in docs.orderBy("doc_id").select(toxicity.toxicity_score(model, F.col("text")).alias("s")).collect()]
+    assert all(s >= 0.5 for s in scores[:200:4])
+    assert all(s < 0.5 for s in scores[220:])
