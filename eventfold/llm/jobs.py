@@ -8,16 +8,20 @@ operator to the whole table.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.llm import (
+    centroid_clustering,
     decontamination,
+    harmonic_packing,
     language_id,
     license_scan,
     line_dedup,
+    merkle_manifest,
     packing,
     simhash_dedup,
     topk_search,
@@ -32,9 +36,9 @@ LANGUAGE_HELD_OUT = (3, 1)
 TOXICITY_HELD_OUT = (5, 0)
 
 
-def default_tokenizer() -> str:
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
     """The tokenizer file used for packing, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fitted_language_model(documents: DataFrame) -> language_id.LanguageModel:
@@ -104,3 +108,31 @@ def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
 def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in the documents."""
     return decontamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding of 64 components, after three rounds of k-means."""
+    return centroid_clustering.cluster(read_table(spark, root, "embeddings"), size=64)
+
+
+def pack_documents_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens, packed harmonically into sequences of at most 1024."""
+    return harmonic_packing.pack_harmonic(read_table(spark, root, "documents"), default_tokenizer("byte_bpe_50k.json"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof in the Merkle manifest of all documents, checked.
+
+    As a trial of the proofs, a third of the documents is checked with its text in lower case.
+    """
+    documents = read_table(spark, root, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = merkle_manifest.row_digest(documents, columns, {
+        "text": F.translate("text", string.ascii_uppercase, string.ascii_lowercase)})
+    rows = documents.select(F.col("doc_id").alias("key"), F.col("lang").alias("part"),
+                            merkle_manifest.row_digest(documents, columns).alias("leaf"),
+                            F.when(split_number(F.col("doc_id"), 3) == 0, lowered).alias("lowered"))
+    rows = rows.withColumn("lowered", F.coalesce("lowered", "leaf"))
+    checked = merkle_manifest.check_proofs(merkle_manifest.manifest(rows), candidate="lowered")
+    return checked.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
+                          (F.col("folded_root") == F.col("root")).alias("verified"))
