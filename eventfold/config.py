@@ -19,7 +19,7 @@ once on the driver, behind a row-count guard, and turned into a frozen
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -102,6 +102,19 @@ class ContextDef:
     fields: tuple[Target, ...]
 
 
+@dataclass(frozen=True)
+class CustomContext:
+    """A context added to a migration by configuration alone.
+
+    ``fields`` maps each field to its source columns, the preferred one first.
+    Without fields, the payload comes from the rules of exactly this context type.
+    """
+
+    name: str
+    schema_uri: str
+    fields: dict[str, tuple[str, ...]] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class MigrationSpec:
     """Everything the migration needs to know that is not event data."""
@@ -118,6 +131,23 @@ class MigrationSpec:
     resource_context: str = "resource"
     resource_id_field: str = "resource_id"
     resource_title_field: str = "resource_title"
+    # Contexts added with :meth:`with_contexts`, in that order.
+    added_contexts: tuple[str, ...] = ()
+
+    def with_contexts(self, contexts: list[CustomContext]) -> MigrationSpec:
+        """The same migration with further custom contexts, whose columns follow the others."""
+        known = [*self.context_kinds, *self.context_names]
+        for c in contexts:
+            if c.name in known:
+                raise ValueError(f"context {c.name!r} is defined twice")
+            known.append(c.name)
+        built = tuple(ContextDef(c.name, tuple(
+            Target(name, "json", tuple(Alias(s, i) for i, s in enumerate(columns, 1)))
+            for name, columns in c.fields.items())) for c in contexts if c.fields)
+        return replace(self, contexts=self.contexts + built,
+                       context_schemas=self.context_schemas | {c.name: c.schema_uri for c in contexts},
+                       context_kinds=self.context_kinds | {c.name: "custom" for c in contexts},
+                       added_contexts=self.added_contexts + tuple(c.name for c in contexts))
 
     # ---- derived views -------------------------------------------------
     @property
@@ -170,9 +200,8 @@ class MigrationSpec:
     @property
     def output_contexts(self) -> list[str]:
         """Contexts of the canonical table in output order."""
-        custom = [c for c in _ordered(
-            set(self.rule_contexts) | set(self.column_custom_contexts), CONTEXT_ORDER)]
-        return self.standard_contexts + custom
+        custom = _ordered(set(self.rule_contexts + self.column_custom_contexts) - set(self.added_contexts), CONTEXT_ORDER)
+        return self.standard_contexts + custom + list(self.added_contexts)
 
     @property
     def final_columns(self) -> list[str]:

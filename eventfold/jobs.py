@@ -11,6 +11,7 @@ the migration of a given ``root`` is built once and reused by every report.
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import os
 import threading
@@ -19,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold.config import CustomContext
 from eventfold.operators.contexts import (
     GENERAL,
     FIRST_RULE,
@@ -40,6 +42,7 @@ from eventfold.operators.rules import (
 from eventfold.plans.migrate import (
     MigrationInputs,
     base_stage,
+    build_checked_base,
     kept_events,
     load_inputs,
     migrate,
@@ -57,6 +60,13 @@ from eventfold.sources.catalog import (
 )
 from eventfold.sources.sinks import publish_view, read_table, write_partitioned, write_table
 
+# New contexts of the default run: one built from columns, one from context rules.
+ADDED_CONTEXTS = (
+    CustomContext("error_detail", "iglu:com.brightfield/error_detail/jsonschema/1-0-0",
+                  {"code": ("error_code",), "message": ("error_message",)}),
+    CustomContext("support_case", "iglu:com.brightfield/support_case/jsonschema/1-0-0"),
+)
+
 _lock = threading.Lock()
 _built: dict[tuple[str, str], tuple[str, str]] = {}
 
@@ -109,6 +119,14 @@ def canonical_events(spark: SparkSession, root: str) -> DataFrame:
     return canonical_build(spark, root)[1]
 
 
+def all_app_events(spark: SparkSession, root: str) -> DataFrame:
+    """The latest canonical table of :func:`migrate_with_archive` in this session; the first use builds it."""
+    key = (job_dir(spark), f"{input_tag(root)}-archive")
+    if key not in _built:
+        migrate_with_archive(spark, root)
+    return read_table(spark, _built[key][1])
+
+
 def _relations(inputs: MigrationInputs, spark: SparkSession) -> DataFrame:
     return relations_frame(spark, inputs.relations)
 
@@ -155,16 +173,19 @@ def passthrough_columns(spark: SparkSession, root: str) -> DataFrame:
     """Source columns the 'all columns' base mode carries, with their type and table count."""
     inputs = load_inputs(spark, root)
     frames = read_sources(spark, inputs.sources)
-    kept = passthrough_schema(frames, inputs.spec)
+    kept = passthrough_schema(list(frames.values()), inputs.spec)
     counts = {name: sum(1 for df in frames.values() if name in {c.lower() for c in df.columns})
               for name in kept}
     rows = [(name, dtype.simpleString(), counts[name]) for name, dtype in kept.items()]
     return spark.createDataFrame(rows, "column_name string, data_type string, table_count int")
 
 
-def build_base_table(spark: SparkSession, root: str) -> DataFrame:
-    """Base stage over all declared sources, written and read back."""
-    return canonical_build(spark, root)[0]
+def build_base_table(spark: SparkSession, root: str, include=(), exclude=()) -> DataFrame:
+    """Base stage over the selected sources, written and read back."""
+    if not (include or exclude):
+        return canonical_build(spark, root)[0]
+    return write_table(base_stage(spark, load_inputs(spark, root, include, exclude)),
+                       f"{_new_dir(spark, 'build_base_table', root)}/base")
 
 
 def match_event_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -286,6 +307,35 @@ def migrate_events(spark: SparkSession, root: str, include=(), exclude=(),
     return events
 
 
+def migrate_with_archive(spark: SparkSession, root: str, include=(), exclude=(), archive: str = "app_calls",
+                         event_rules=("event_rules", "app_event_rules")) -> DataFrame:
+    """Full rebuild from the source tables and an archive whose rows name their own relation.
+
+    ``include`` and ``exclude`` choose among all relations, the archive's too.
+    """
+    out = _new_dir(spark, "migrate_with_archive", root)
+    inputs = load_inputs(spark, root, include, exclude, archive=archive, event_rules=event_rules)
+    events = migrate(spark, inputs, f"{out}/base", f"{out}/events")
+    if not (include or exclude):
+        with _lock:
+            _built[job_dir(spark), f"{input_tag(root)}-archive"] = (f"{out}/base", f"{out}/events")
+    return events
+
+
+def migrate_custom_contexts(spark: SparkSession, root: str, contexts=ADDED_CONTEXTS) -> DataFrame:
+    """Full migration with one more column for each of ``contexts``."""
+    out = _new_dir(spark, "migrate_custom_contexts", root)
+    inputs = load_inputs(spark, root)
+    inputs = dataclasses.replace(inputs, spec=inputs.spec.with_contexts(list(contexts)))
+    return migrate(spark, inputs, f"{out}/base", f"{out}/events")
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Base stage that sets rows unfit for loading aside; returns those, with the reasons."""
+    _, aside = build_checked_base(spark, load_inputs(spark, root), _new_dir(spark, "quarantine_bad_rows", root))
+    return aside.select("source_relation", "event_id", "collector_tstamp", "reasons")
+
+
 def _final_from_stored_base(spark: SparkSession, root: str, job: str, **kwargs) -> DataFrame:
     _, _, inputs = canonical_build(spark, root)
     return final_from_base(spark, canonical_base_path(spark, root), inputs.rules, inputs.spec,
@@ -522,6 +572,17 @@ def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sessionize_events(canonical_events(spark, root))
 
 
+def build_session_table(spark: SparkSession, root: str) -> DataFrame:
+    """The visits table: one row per session of a device, written and read back."""
+    return write_table(analytics.build_session_table(canonical_events(spark, root)),
+                       f"{_new_dir(spark, 'build_session_table', root)}/sessions")
+
+
+def attribute_form_submits(spark: SparkSession, root: str) -> DataFrame:
+    """Form submissions of all sources and archived apps with the marketing touch they are credited to."""
+    return analytics.attribute_form_submits(all_app_events(spark, root))
+
+
 def stitch_user_identities(spark: SparkSession, root: str) -> DataFrame:
     """Device ids joined into identities through shared user ids."""
     return analytics.stitch_user_identities(spark, canonical_events(spark, root))

@@ -6,6 +6,9 @@
 * ``sessionize_events``: 30-minute inactivity sessions per device.  A device
   can hold a large share of all events (crawlers), so rows are windowed per
   (device, hour) and only small per-hour summaries are windowed per device.
+  ``build_session_table`` summarises the sessions.
+* ``attribute_form_submits``: the marketing touch behind each form submission, as a
+  backward as-of join without pairs.
 * ``stitch_user_identities``: connected components of the device/user graph
   by alternating star contractions.
 * ``suggest_event_rules`` and ``detect_volume_anomalies``: rule proposals
@@ -44,50 +47,101 @@ def approx_arrival_delay_quantiles(events: DataFrame, accuracy: int = 10_000) ->
                       F.col("_q")[2].cast("double").alias("p99"))
 
 
-def sessionize_events(events: DataFrame) -> DataFrame:
+def sessionize_events(events: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Session and event index per device: a gap over 30 minutes starts a new session.
 
-    Rows are ordered per device by (derived_tstamp, event_id NULL last).
-    Work is split by (device, hour): each row finds its predecessor inside
-    its hour, the first row of an hour takes the last time of the device's
-    previous non-empty hour, and per-hour counts of rows and session starts
-    are accumulated over the device's hours to turn local positions into
-    global ones.  Only per-hour summaries are windowed per whole device.
+    Rows are ordered per device by (derived_tstamp, event_id NULL last), and keep
+    the ``carried`` columns.  They are numbered within each (device, hour).  One
+    summary per such hour, windowed over the device's hours, tells how many
+    sessions and rows came before it; only summaries are ever windowed per whole
+    device.
     """
     ts = F.unix_micros(F.col("derived_tstamp"))
     rows = (events.where(F.col("domain_userid").isNotNull() & F.col("derived_tstamp").isNotNull())
-                  .select("event_id", "domain_userid", ts.alias("_t"),
+                  .select("event_id", "domain_userid", *carried, ts.alias("_t"),
                           F.floor(ts / F.lit(MICROS_PER_HOUR)).alias("_hour")))
     in_hour = Window.partitionBy("domain_userid", "_hour").orderBy("_t", F.col("event_id").asc_nulls_last())
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, 0)
     local = (rows.withColumn("_pos", F.row_number().over(in_hour))
-                 .withColumn("_prev", F.lag("_t").over(in_hour)))
-
-    hours = local.groupBy("domain_userid", "_hour").agg(F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_last"))
-    by_hour = Window.partitionBy("domain_userid").orderBy("_hour")
-    hours = (hours.withColumn("_prev_last", F.lag("_last").over(by_hour))
-                  .withColumn("_offset", F.coalesce(F.sum("_n").over(by_hour.rowsBetween(
-                      Window.unboundedPreceding, -1)), F.lit(0))))
-    marked = local.join(hours.select("domain_userid", "_hour", "_prev_last", "_offset"),
-                        ["domain_userid", "_hour"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    marked = (marked.withColumn("_start", prev.isNull() | (F.col("_t") - prev > F.lit(SESSION_GAP_MICROS)))
-                    .withColumn("_gpos", F.col("_offset") + F.col("_pos")))
-
-    run = in_hour.rowsBetween(Window.unboundedPreceding, 0)
-    marked = (marked.withColumn("_starts_so_far", F.sum(F.col("_start").cast("int")).over(run))
-                    .withColumn("_last_start", F.max(F.when(F.col("_start"), F.col("_gpos"))).over(run)))
-    per_hour = marked.groupBy("domain_userid", "_hour").agg(
-        F.sum(F.col("_start").cast("int")).alias("_hs"), F.max(F.when(F.col("_start"), F.col("_gpos"))).alias("_hls"))
+                 .withColumn("_start", F.coalesce(F.col("_t") - F.lag("_t").over(in_hour) > SESSION_GAP_MICROS, F.lit(False)))
+                 .withColumn("_starts", F.count_if("_start").over(so_far))
+                 .withColumn("_last_start", F.max(F.when(F.col("_start"), F.col("_pos"))).over(so_far)))
+
+    hours = local.groupBy(F.col("domain_userid").alias("_device"), F.col("_hour").alias("_h")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        F.max("_starts").alias("_inner"), F.max("_last_start").alias("_inner_start"))
+    by_hour = Window.partitionBy("_device").orderBy("_h")
     before = by_hour.rowsBetween(Window.unboundedPreceding, -1)
-    per_hour = (per_hour.withColumn("_starts_before", F.coalesce(F.sum("_hs").over(before), F.lit(0)))
-                        .withColumn("_start_before", F.max("_hls").over(before)))
-    out = marked.join(per_hour.select("domain_userid", "_hour", "_starts_before", "_start_before"),
-                      ["domain_userid", "_hour"])
-    session_start = F.coalesce(F.col("_last_start"), F.col("_start_before"))
+    previous = F.lag("_last").over(by_hour)
+    hours = (hours.withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+                  .withColumn("_opens", previous.isNull() | (F.col("_first") - previous > SESSION_GAP_MICROS))
+                  .withColumn("_sessions", F.sum(F.col("_opens").cast("int") + F.col("_inner")).over(by_hour) - F.col("_inner")))
+    # places of the session starts among all rows of the device
+    opened = F.when(F.col("_opens"), F.col("_rows_before") + 1)
+    hours = hours.withColumn("_open_start", F.coalesce(opened, F.max(
+        F.coalesce(F.col("_rows_before") + F.col("_inner_start"), opened)).over(before)))
+    out = local.join(hours, (F.col("domain_userid") == F.col("_device")) & (F.col("_hour") == F.col("_h")))
+    start = F.coalesce(F.col("_rows_before") + F.col("_last_start"), F.col("_open_start"))
     return out.select(
-        "event_id", "domain_userid",
-        (F.col("_starts_before") + F.col("_starts_so_far")).cast("int").alias("session_index"),
-        (F.col("_gpos") - session_start + 1).cast("int").alias("event_index"))
+        "event_id", "domain_userid", (F.col("_sessions") + F.col("_starts")).cast("int").alias("session_index"),
+        (F.col("_rows_before") + F.col("_pos") - start + 1).cast("int").alias("event_index"), *carried)
+
+
+def build_session_table(events: DataFrame) -> DataFrame:
+    """One row per visit: its time span, volume, first and last page, campaign and user.
+
+    First and last values are taken by event index as aggregates that merge, so a
+    visit of any length is summarised where its events lie before they are shuffled.
+    """
+    rows = sessionize_events(events, ("derived_tstamp", "event", "page_urlpath", "mkt_source", "mkt_medium",
+                                      "mkt_campaign", "user_id"))
+    at = F.col("event_index")
+    is_view = F.col("event") == "page_view"
+    page_at = F.when(is_view & F.col("page_urlpath").isNotNull(), at)
+    campaign = F.min_by(F.struct("mkt_source", "mkt_medium", "mkt_campaign"), F.when(F.col("mkt_source").isNotNull(), at))
+    return rows.groupBy("domain_userid", "session_index").agg(
+        F.min("derived_tstamp").alias("started_at"), F.max("derived_tstamp").alias("ended_at"),
+        F.count(F.lit(1)).alias("events"), F.count_if(is_view).alias("page_views"),
+        F.min_by("page_urlpath", page_at).alias("landing_page"), F.max_by("page_urlpath", page_at).alias("exit_page"),
+        campaign.alias("_campaign"),
+        F.max_by("user_id", F.when(F.col("user_id").isNotNull(), at)).alias("user_id"),
+    ).select("domain_userid", "session_index", "started_at", "ended_at", "events", "page_views", "landing_page",
+             "exit_page", "_campaign.*", "user_id")
+
+
+def attribute_form_submits(events: DataFrame, hours: int = 720) -> DataFrame:
+    """Each form submission with the last marketing touch on its device, up to ``hours`` before it.
+
+    Touches and submissions are stacked and read in order of time, so no two are
+    ever paired.  A device's rows are split by hour; the latest touch of earlier
+    hours comes from one summary per hour.  Among touches at one time, that with the
+    largest event id counts (NULL lowest).
+    """
+    touch = F.struct(F.col("derived_tstamp").alias("touched_at"), F.col("event_id").alias("touch_event_id"),
+                     "mkt_source", "mkt_medium", "mkt_campaign")
+    submitted = F.coalesce(F.col("event_name") == "form_submit", F.lit(False))
+    placed = F.col("domain_userid").isNotNull() & F.col("derived_tstamp").isNotNull()
+    touched = placed & F.col("mkt_source").isNotNull()
+    rows = events.where(submitted | touched).select(
+        "event_id", "domain_userid", F.col("derived_tstamp").alias("submitted_at"), submitted.alias("_submitted"),
+        placed.alias("_placed"), F.when(touched, touch).alias("_touch"),
+        F.floor(F.unix_micros("derived_tstamp") / F.lit(MICROS_PER_HOUR)).alias("_hour"))
+    result = ["event_id", "domain_userid", "submitted_at", "touch_event_id", "touched_at", "mkt_source", "mkt_medium",
+              "mkt_campaign"]
+    in_order = rows.where("_placed")
+    # rows of the same time see each other's touches
+    in_hour = Window.partitionBy("domain_userid", "_hour").orderBy("submitted_at").rangeBetween(Window.unboundedPreceding, 0)
+    submits = in_order.withColumn("_near", F.max("_touch").over(in_hour)).where("_submitted")
+    by_hour = Window.partitionBy("_device").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (in_order.groupBy(F.col("domain_userid").alias("_device"), F.col("_hour").alias("_h"))
+                       .agg(F.max("_touch").alias("_latest")).withColumn("_far", F.max("_latest").over(by_hour)))
+    found = submits.join(earlier, (F.col("domain_userid") == F.col("_device")) & (F.col("_hour") == F.col("_h")), "left")
+    last = F.coalesce("_near", "_far")
+    in_time = F.unix_micros("submitted_at") - F.unix_micros(last["touched_at"]) <= hours * MICROS_PER_HOUR
+    credited = found.withColumn("_last", F.when(in_time, last)).select("event_id", "domain_userid", "submitted_at", "_last.*")
+    nowhere = rows.where("_submitted and not _placed").withColumn("_last", F.lit(None).cast(rows.schema["_touch"].dataType))
+    return credited.select(*result).unionByName(
+        nowhere.select("event_id", "domain_userid", "submitted_at", "_last.*").select(*result))
 
 
 def stitch_user_identities(spark: SparkSession, events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Context columns of the canonical table.
 
-Three families:
+Four families:
 
 * **standard contexts** (``mobile_context``, ``mobile_application``): the
   object built from columns in the base stage, wrapped with its schema URI
@@ -10,7 +10,9 @@ Three families:
   static ``resource`` rule of the relation overrides it;
 * **rule contexts** (``ui_element``, ``email_list``): the payload of a
   conditional rule that holds, else the relation's static payload, else an
-  optional inline payload, else ``[]``.
+  optional inline payload, else ``[]``;
+* **added contexts**, defined by configuration alone: from columns, untouched by
+  rules, or without fields from rules, always by the first one that holds.
 
 All rule inputs arrive on each event row through the broadcast relation plan
 (see :func:`eventfold.operators.rules.relation_plan`), so no rule join ever
@@ -114,7 +116,7 @@ def rule_context(spec: MigrationSpec, context: str, mode: str, columns: list[str
 
 
 def standard_context(spec: MigrationSpec, context: str) -> Column:
-    """``[{schema, data}]`` when the context object has a field, else ``[]``."""
+    """``[{schema, data}]`` when the column-built context object has a field, else ``[]``."""
     data = F.col(f"{context}_data")
     return envelope(has_fields(data), spec.context_schemas.get(context, ""), data)
 
@@ -157,8 +159,10 @@ def context_column_map(spec: MigrationSpec, mode: str, base_columns: list[str])
     """Context name -> its output column expression (named), in output order."""
     out = {}
     for c in spec.output_contexts:
-        if c in spec.standard_contexts:
+        if c in spec.standard_contexts or (c in spec.added_contexts and c in spec.context_names):
             col = standard_context(spec, c)
+        elif c in spec.added_contexts:
+            col = rule_context(spec, c, GENERAL, base_columns)
         elif c in spec.rule_contexts:
             col = rule_context(spec, c, mode, base_columns)
         else:

@@ -44,31 +44,34 @@ def content_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
 NO_RANK = 2_147_483_647
 
 
-def rank_key(df: DataFrame) -> Column:
+def rank_key(df: DataFrame, added: tuple[str, ...] = ()) -> Column:
     """The dedupe precedence of a ranked row as one orderable struct (smaller wins).
 
     Used both as the window order of the batch dedupe and as the ``min_by``
-    key of the streaming upsert, so both keep the same row.
+    key of the streaming upsert, so both keep the same row.  ``added`` columns
+    only decide between rows that are alike without them, so that a migration
+    with further columns keeps the same rows.
     """
+    last = [content_hash(df.select(*added)).alias("added_hash")] if added else []
     return F.struct(
         F.coalesce(F.col("relation_rank"), F.lit(NO_RANK)).alias("relation_rank"),
         F.col("collector_tstamp").isNull().alias("no_collector_time"),
         F.col("collector_tstamp").alias("collector_tstamp"),
-        content_hash(df, exclude=("relation_rank",)).alias("row_hash"))
+        content_hash(df, exclude=("relation_rank", *added)).alias("row_hash"), *last)
 
 
 def rank_order() -> list[Column]:
     return [F.col("_rank_key").asc()]
 
 
-def dedupe_ranked(df: DataFrame, null_ids: str = COLLAPSE) -> DataFrame:
+def dedupe_ranked(df: DataFrame, null_ids: str = COLLAPSE, added: tuple[str, ...] = ()) -> DataFrame:
     """Keep the best row per event id; ``df`` carries ``relation_rank``.
 
     ``null_ids="collapse"``: all NULL ids form one group (one row survives).
     ``null_ids="keep"``: every NULL-id row is its own group and survives; the
     group key gets a per-row id so these rows also spread over partitions.
     """
-    df = df.withColumn("_rank_key", rank_key(df))
+    df = df.withColumn("_rank_key", rank_key(df, added))
     keys = [F.col("event_id")]
     if null_ids == KEEP:
         df = df.withColumn("_null_row", F.when(F.col("event_id").isNull(), F.monotonically_increasing_id()))

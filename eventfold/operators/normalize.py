@@ -22,6 +22,10 @@ from eventfold.functions.envelope import object_from_fields
 from eventfold.sources.sinks import utc_timestamp
 
 
+#: Targets without which an event can't be loaded.
+REQUIRED_TARGETS = ("event_id", "collector_tstamp", "derived_tstamp")
+
+
 def _columns_by_lower_name(df: DataFrame) -> dict[str, T.StructField]:
     fields: dict[str, T.StructField] = {}
     for f in df.schema.fields:
@@ -58,10 +62,30 @@ def context_object(df: DataFrame, spec: MigrationSpec, context: str) -> Column:
     return object_from_fields(fields)
 
 
-def normalize_source(df: DataFrame, relation: str, spec: MigrationSpec,
-                     passthrough: dict[str, T.DataType] | None = None) -> DataFrame:
+def load_problems(df: DataFrame, spec: MigrationSpec) -> Column:
+    """Target columns that make a source row unfit for loading, in ascending order.
+
+    A required target without a value, or any target whose aliases hold a value that
+    can't be converted, with none that can.
+    """
+    problems = []
+    for t in spec.targets:
+        missing = target_value(df, t).isNull()
+        if t.name not in REQUIRED_TARGETS:
+            if t.type_name == "string":
+                continue  # every value has a text
+            given = [_quoted(f.name).isNotNull() for _, f in present_aliases(df, t)]
+            missing = missing & reduce(Column.__or__, given, F.lit(False))
+        problems.append(F.when(missing, F.lit(t.name)))
+    return F.array_sort(F.array_compact(F.array(*problems)))
+
+
+def normalize_source(df: DataFrame, relation: str | Column, spec: MigrationSpec,
+                     passthrough: dict[str, T.DataType] | None = None, problems: bool = False) -> DataFrame:
     """Map one raw source table to the base schema.
 
+    ``relation`` is the table's tag, or the column that holds each row's.
+    ``problems`` adds :func:`load_problems` as the column ``reasons``.
     ``passthrough`` (name -> type) adds the 'all columns' mode columns: each is
     the table's own column cast to the given type, or NULL when it lacks it.
     """
@@ -73,6 +97,8 @@ def normalize_source(df: DataFrame, relation: str, spec: MigrationSpec,
         for name, dtype in passthrough.items():
             col = _quoted(own[name].name).cast(dtype) if name in own else F.lit(None).cast(dtype)
             cols.append(col.alias(name))
+    if problems:
+        cols.append(load_problems(df, spec).alias("reasons"))
     return df.select(*cols)
 
 
@@ -86,7 +112,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return frames[0]
 
 
-def passthrough_schema(sources: dict[str, DataFrame], spec: MigrationSpec) -> dict[str, T.DataType]:
+def passthrough_schema(sources: list[DataFrame], spec: MigrationSpec) -> dict[str, T.DataType]:
     """Source columns that are neither aliases nor target names, with one type each.
 
     Names are lower-cased and listed in the order the tables first show them;
@@ -95,7 +121,7 @@ def passthrough_schema(sources: dict[str, DataFrame], spec: MigrationSpec) -> di
     handled = spec.all_aliases() | spec.all_target_names() | {f"{c}_data" for c in spec.context_names}
     handled.add("source_relation")
     found: dict[str, T.DataType] = {}
-    for df in sources.values():
+    for df in sources:
         for name, f in _columns_by_lower_name(df).items():
             if name in handled:
                 continue
@@ -107,19 +133,25 @@ def passthrough_schema(sources: dict[str, DataFrame], spec: MigrationSpec) -> di
 
 
 def build_base(sources: dict[str, DataFrame], spec: MigrationSpec, *, passthrough: bool = False,
-               row_limit: int | None = None, time_range=None) -> DataFrame:
+               row_limit: int | None = None, time_range=None, archive: DataFrame | None = None,
+               problems: bool = False) -> DataFrame:
     """Normalise every selected source and stack them (the whole base stage).
 
+    ``archive`` holds rows of further relations, named in ``source_relation``.
+
     ``row_limit`` takes at most that many rows from each table before the
     union (development runs).  ``time_range`` = (start, end) keeps rows with
     ``start <= derived_tstamp < end``.
     """
-    extra = passthrough_schema(sources, spec) if passthrough else None
+    tables = list(sources.items())
+    if archive is not None:
+        tables.append((F.col("source_relation"), archive))
+    extra = passthrough_schema([df for _, df in tables], spec) if passthrough else None
     frames = []
-    for relation, df in sources.items():
+    for relation, df in tables:
         if row_limit is not None:
             df = df.limit(int(row_limit))
-        frames.append(normalize_source(df, relation, spec, extra))
+        frames.append(normalize_source(df, relation, spec, extra, problems))
     base = union_all(frames)
     if time_range is not None:
         start, end = time_range

@@ -7,8 +7,8 @@ The final stage's physical plan is: scan base -> broadcast-hash-join the
 relation precedence -> partial WindowGroupLimit -> one exchange on event_id
 -> final WindowGroupLimit -> broadcast-hash-join the relation plan ->
 project.  Rules never join per event; they are resolved per relation (see
-:mod:`eventfold.operators.rules`) and broadcast, guarded by the number of
-relations, which is known before the plan runs.
+:mod:`eventfold.operators.rules`) and written as a small table first, so Spark
+knows its size when it chooses the joins.
 """
 
 from __future__ import annotations
@@ -29,36 +29,49 @@ from eventfold.sources.catalog import (
     DEFAULT_SOURCE_TABLES,
     RuleTables,
     SourceTable,
+    archived_calls,
     declared_sources,
     load_rules,
     load_spec,
     read_sources,
     select_sources,
+    table_path,
 )
 from eventfold.sources.sinks import write_table
 
-# Relation plans with more rows than this are joined by shuffle, not broadcast.
-MAX_BROADCAST_RELATIONS = 200_000
-
 
 @dataclass(frozen=True)
 class MigrationInputs:
-    """Selected sources plus the rules and configuration of one run."""
+    """Selected sources plus the rules and configuration of one run.
+
+    ``archive``: rows of further relations, from :func:`~eventfold.sources.catalog.archived_calls`.
+    """
 
     sources: list[SourceTable]
     rules: RuleTables
     spec: MigrationSpec
+    archive: DataFrame | None = None
 
     @property
-    def relations(self) -> list[str]:
-        return [s.relation for s in self.sources]
+    def relations(self) -> list[str] | None:
+        """The relations of the sources; None if only the rows of an archive tell them all."""
+        return [s.relation for s in self.sources] if self.archive is None else None
 
 
 def load_inputs(spark: SparkSession, root: str, include=(), exclude=(),
-                tables=DEFAULT_SOURCE_TABLES) -> MigrationInputs:
-    """Declared sources under ``root`` filtered by include/exclude, rules and spec."""
-    sources = select_sources(declared_sources(root, tables), include, exclude)
-    return MigrationInputs(sources, load_rules(spark, root), load_spec(spark, root))
+                tables=DEFAULT_SOURCE_TABLES, archive: str | None = None,
+                event_rules=("event_rules",)) -> MigrationInputs:
+    """Declared sources under ``root`` filtered by include/exclude, rules and spec.
+
+    ``archive`` names a table whose rows belong to relations that they name themselves.
+    """
+    sources = select_sources(declared_sources(root, tables), include, exclude, required=archive is None)
+    calls = None
+    if archive is not None:
+        calls = archived_calls(spark.read.parquet(table_path(root, archive)), include, exclude)
+        if not sources and calls.isEmpty():
+            raise ValueError(f"no source relation selected (include={include}, exclude={exclude})")
+    return MigrationInputs(sources, load_rules(spark, root, event_rules), load_spec(spark, root), calls)
 
 
 def base_stage(spark: SparkSession, inputs: MigrationInputs, *, passthrough: bool = False,
@@ -66,29 +79,29 @@ def base_stage(spark: SparkSession, inputs: MigrationInputs, *, passthrough: boo
     """Normalised, stacked base rows (lazy).  ``source_frames`` overrides the scans."""
     frames = source_frames if source_frames is not None else read_sources(spark, inputs.sources)
     return build_base(frames, inputs.spec, passthrough=passthrough, row_limit=row_limit,
-                      time_range=time_range)
+                      time_range=time_range, archive=inputs.archive)
 
 
 def relations_frame(spark: SparkSession, relations: list[str]) -> DataFrame:
     return spark.createDataFrame([(r,) for r in sorted(set(relations))], "source_relation string")
 
 
-def stored_relations(base: DataFrame) -> list[str]:
-    """Distinct relation tags of a stored base table: one per source table it was built from."""
-    rows = base.select("source_relation").distinct().collect()
-    return [r.source_relation for r in rows if r.source_relation is not None]
-
+def stored_plan(spark: SparkSession, base: DataFrame, rules: RuleTables, spec: MigrationSpec,
+                relations: list[str] | None = None, inline: DataFrame | None = None) -> DataFrame:
+    """The relation plan, written once and read back, so that Spark joins it by its actual size.
 
-def _hint(df: DataFrame, n_relations: int) -> DataFrame:
-    return F.broadcast(df) if n_relations <= MAX_BROADCAST_RELATIONS else df
+    Without ``relations``, it covers those that the base rows name.
+    """
+    named = (relations_frame(spark, relations) if relations is not None
+             else base.select("source_relation").where(F.col("source_relation").isNotNull()).distinct())
+    return write_table(relation_plan(named, rules, spec, inline), job_dir(spark, "relation-plans", uuid.uuid4().hex))
 
 
 def ranked_base(spark: SparkSession, base: DataFrame, relations: list[str], rules: RuleTables,
                 spec: MigrationSpec) -> DataFrame:
     """Base rows with their relation's dedupe precedence (``relation_rank``)."""
-    plan = relation_plan(relations_frame(spark, relations), rules, spec)
-    ranks = plan.select("source_relation", "relation_rank", F.col("rule_event"))
-    return base.join(_hint(ranks, len(relations)), "source_relation", "left")
+    ranks = stored_plan(spark, base, rules, spec, relations).select("source_relation", "relation_rank", "rule_event")
+    return base.join(ranks, "source_relation", "left")
 
 
 def final_stage(spark: SparkSession, base: DataFrame, rules: RuleTables, spec: MigrationSpec,
@@ -103,28 +116,28 @@ def kept_events(spark: SparkSession, base: DataFrame, rules: RuleTables, spec: M
                 relations: list[str] | None = None, *, null_ids: str = COLLAPSE,
                 inline: DataFrame | None = None) -> DataFrame:
     """The rows kept by deduplication, each joined with its relation plan (lazy)."""
-    if relations is None:
-        relations = stored_relations(base)
-    # One row per relation, used by two broadcasts: computed once and kept.
-    plan = relation_plan(relations_frame(spark, relations), rules, spec, inline).cache()
-    ranks = plan.select("source_relation", "relation_rank")
-    ranked = base.join(_hint(ranks, len(relations)), "source_relation", "left")
-    kept = dedupe_ranked(ranked, null_ids).drop("relation_rank")
-    return kept.join(_hint(plan.drop("relation_rank"), len(relations)), "source_relation", "left")
+    plan = stored_plan(spark, base, rules, spec, relations, inline)
+    ranked = base.join(plan.select("source_relation", "relation_rank"), "source_relation", "left")
+    added = tuple(f"{c}_data" for c in spec.added_contexts if c in spec.context_names)
+    kept = dedupe_ranked(ranked, null_ids, added).drop("relation_rank")
+    return kept.join(plan.drop("relation_rank"), "source_relation", "left")
 
 
 def project_canonical(df: DataFrame, spec: MigrationSpec, mode: str = FIRST_RULE) -> DataFrame:
     """The canonical columns, in order, from kept rows joined with their relation plan."""
     renamed = F.coalesce(F.col("rule_event"), F.col("event_name"))
     scalars = [F.col(c) for c in FINAL_SCALAR_COLUMNS]
-    derived = [
-        F.coalesce(F.col("mapped_app_id"), F.col("app_id"), F.lit("unknown")).alias("app_id"),
-        F.col("event_name").alias("original_event_name"),
-        renamed.alias("event_name"),
-        F.when(renamed.isin("page_view", "page_ping"), renamed).otherwise(F.lit("unstruct")).alias("event"),
-    ]
+    # Renamed at the end: under its own name, a derived column would hide the base column from the rule tests.
+    derived = {
+        "app_id": F.coalesce(F.col("mapped_app_id"), F.col("app_id"), F.lit("unknown")),
+        "original_event_name": F.col("event_name"),
+        "event_name": renamed,
+        "event": F.when(renamed.isin("page_view", "page_ping"), renamed).otherwise(F.lit("unstruct")),
+    }
     contexts = context_columns(spec, mode, spec.target_names)
-    return df.select(*scalars, *derived, *contexts, F.col("source_relation"))
+    columns = df.select(*scalars, *[value.alias(f"_{name}") for name, value in derived.items()], *contexts,
+                        F.col("source_relation"))
+    return columns.withColumnsRenamed({f"_{name}": name for name in derived})
 
 
 # ---- stored stages ------------------------------------------------------
@@ -133,26 +146,42 @@ def build_base_table(spark: SparkSession, inputs: MigrationInputs, base_path: st
     return write_table(base_stage(spark, inputs, **kwargs), base_path)
 
 
+def build_checked_base(spark: SparkSession, inputs: MigrationInputs, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the base table split into rows fit for loading and rows to repair, in one pass over the sources.
+
+    Returns both, read back: the sound rows as a base table, and the others whole, with
+    their ``reasons`` (see :func:`~eventfold.operators.normalize.load_problems`).  The
+    final stage can run on the sound rows at ``<path>/sound=true``.
+    """
+    rows = build_base(read_sources(spark, inputs.sources), inputs.spec, archive=inputs.archive, problems=True)
+    rows = rows.withColumn("sound", F.size("reasons") == 0)
+    rows.write.mode("overwrite").partitionBy("sound").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return (stored.where("sound").select(*inputs.spec.base_columns), stored.where("not sound").drop("sound"))
+
+
 def build_final_table(spark: SparkSession, base_path: str, rules: RuleTables, spec: MigrationSpec,
                       events_path: str, relations: list[str] | None = None, **kwargs) -> DataFrame:
     """Read the stored base table, write the canonical table (replacing it), return it."""
-    base = spark.read.parquet(base_path)
+    base = spark.read.parquet(base_path).select(*spec.base_columns)
     return write_table(final_stage(spark, base, rules, spec, relations, **kwargs), events_path)
 
 
 def migrate(spark: SparkSession, inputs: MigrationInputs, base_path: str, events_path: str, *,
             passthrough: bool = False, row_limit: int | None = None, time_range=None,
             mode: str = FIRST_RULE, null_ids: str = COLLAPSE, inline: DataFrame | None = None,
-            source_frames=None) -> DataFrame:
+            source_frames=None, relations: list[str] | None = None) -> DataFrame:
     """Full rebuild: write the base table, then the canonical table from it.
 
+    ``source_frames`` overrides the scans, and ``relations`` names theirs if they differ.
+
     Both writes replace what was there, so a rerun after a stop rebuilds both
     from scratch.  Returns the canonical table read back.
     """
     write_table(base_stage(spark, inputs, passthrough=passthrough, row_limit=row_limit,
                            time_range=time_range, source_frames=source_frames), base_path)
     return build_final_table(spark, base_path, inputs.rules, inputs.spec, events_path,
-                             relations=inputs.relations, mode=mode, null_ids=null_ids, inline=inline)
+                             relations=relations or inputs.relations, mode=mode, null_ids=null_ids, inline=inline)
 
 
 # ---- incremental and partial rebuilds ----------------------------------------

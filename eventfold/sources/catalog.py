@@ -13,11 +13,13 @@ reads exactly these, with each table's own schema.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.config import MigrationSpec
+from eventfold.functions.patterns import relation_schema
 
 # The raw event tables of the clickstream landing area.
 DEFAULT_SOURCE_TABLES = (
@@ -71,14 +73,14 @@ def declared_sources(root: str, tables=DEFAULT_SOURCE_TABLES) -> list[SourceTabl
     return out
 
 
-def select_sources(sources: list[SourceTable], include=(), exclude=()) -> list[SourceTable]:
+def select_sources(sources: list[SourceTable], include=(), exclude=(), required: bool = True) -> list[SourceTable]:
     """Choose the relations a run reads.
 
     An entry is a schema (``web``) or a relation (``web.cta_click``); case is
     ignored on both sides.  A non-empty include list wins and the exclude list
     is then ignored; otherwise every relation not excluded is kept.  Selecting
-    nothing is an error.  Selection happens before any scan, so unselected
-    tables are never read.
+    nothing is an error, unless ``required`` is off.  Selection happens before
+    any scan, so unselected tables are never read.
     """
     inc = {e.strip().lower() for e in include or ()}
     exc = {e.strip().lower() for e in exclude or ()}
@@ -90,11 +92,29 @@ def select_sources(sources: list[SourceTable], include=(), exclude=()) -> list[S
         chosen = [s for s in sources if named(s, inc)]
     else:
         chosen = [s for s in sources if not named(s, exc)]
-    if not chosen:
+    if required and not chosen:
         raise ValueError(f"no source relation selected (include={sorted(inc)}, exclude={sorted(exc)})")
     return chosen
 
 
+def archived_calls(archive: DataFrame, include=(), exclude=()) -> DataFrame:
+    """Rows of a shared archive, tagged with the relation that each row names itself.
+
+    An archive holds the calls of many apps in one table; ``source_schema`` and
+    ``source_table`` say which relation a row belongs to.  The schema is all text
+    before the tag's first '.', underscores included.  ``include`` and ``exclude``
+    choose relations or schemas as in :func:`select_sources`, as a filter on the rows.
+    """
+    tag = F.lower(F.concat("source_schema", F.lit("."), "source_table"))
+    rows = archive.withColumn("source_relation", tag).drop("source_schema", "source_table")
+    names = [e.strip().lower() for e in include or exclude or ()]
+    if not names:
+        return rows
+    named = F.col("source_relation").isin(names) | relation_schema(F.col("source_relation")).isin(names)
+    named = F.coalesce(named, F.lit(False))
+    return rows.where(named if include else ~named)
+
+
 def read_sources(spark: SparkSession, sources: list[SourceTable]) -> dict[str, DataFrame]:
     """Scan each selected table with its own schema, keyed by relation tag."""
     return {s.relation: spark.read.parquet(s.path) for s in sources}
@@ -112,12 +132,13 @@ class RuleTables:
         return RuleTables(event_rules, self.static_rules, self.conditional_rules)
 
 
-def load_rules(spark: SparkSession, root: str) -> RuleTables:
+def load_rules(spark: SparkSession, root: str, event_rules=("event_rules",)) -> RuleTables:
+    """The rule tables under ``root``; several tables of event rules act as one."""
     cond = spark.read.parquet(table_path(root, "conditional_context_rules"))
     if "rule_order" not in cond.columns:
         cond = cond.withColumn("rule_order", F.lit(None).cast("int"))
     return RuleTables(
-        spark.read.parquet(table_path(root, "event_rules")),
+        reduce(DataFrame.unionByName, [spark.read.parquet(table_path(root, name)) for name in event_rules]),
         spark.read.parquet(table_path(root, "static_context_rules")),
         cond,
     )
