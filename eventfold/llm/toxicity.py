@@ -1,27 +1,30 @@
 """Toxicity scores from how well zstandard compresses a text with a toxic and an ordinary dictionary.
 
-Training takes the words that toxic texts use significantly more often than
-ordinary ones as the toxic dictionary, and the commonest other words as the
-ordinary one, equally long.  A text is read in windows of one word.  A window is
-evidence if the toxic dictionary compresses it to at most ``longest`` bytes, and
-the ordinary one needs at least ``gain`` more; both thresholds are calibrated on
-the training texts, and so is the share of toxic texts for each count of evidence.
-Long texts hold some evidence by chance, so short, long and very long texts have
-shares of their own, which start from the common ones and follow the training texts
-of that length.
-
-A zstandard match costs about as much as a short word, so each byte is written as
-three before it is compressed.
+Training reads whole texts.  The toxic dictionary gets the words and beginnings of
+words that toxic texts use significantly more often than ordinary ones, so endings
+never seen before don't hide an insult.  Both dictionaries hold the commonest
+ordinary words as well.  A text is read in windows of several words; a window is
+evidence if the toxic dictionary compresses it to fewer bytes than the ordinary one,
+by a calibrated gain.  The share of toxic training texts for each count of evidence
+is the score.  Long texts hold some evidence by chance, so short, long and very long
+texts have shares of their own, which start from the common ones and follow the
+training texts of that length.
+
+Plain letters compress by accidental matches too.  So each letter is written as a
+code of a few bytes that depends on all letters before it in its word: only equal
+beginnings of words match, and a match of a few letters saves more than it costs.
 
 Cases: null and empty texts, and texts without a word, have no evidence and get
 the score of such texts.  Equal texts get equal scores.  If the training rows
-hold only one class, every text gets that class's share, smoothed.
+hold only one class, every text gets that class's share, smoothed; without any
+training row, every text scores 0.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,26 +37,30 @@ from pyspark.sql import functions as F
 
 from eventfold.llm.tables import store
 
-_WINDOW = re.compile(r"\w{1,40}")
-_TRIPLED = [bytes((c * factor + shift) % 256 for c in range(256)) for factor, shift in ((1, 0), (37, 11), (91, 57))]
+_WORD = re.compile(r"\w+")
+#: Words of a window, letters of a word that are looked at, and least letters of a beginning.
+WINDOW = 16
+_LETTERS = 24
+_LEAST = 4
+#: Bytes that stand for a letter.
+_CODE = 3
 #: Least counts of evidence that are told apart, and least windows of long and very long texts.
 _COUNTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 12, 20, 40, 80])
-_LONG = np.array([400, 4000])
-_REMEMBERED = 2_000_000
+_LONG = np.array([25, 250])
+_REMEMBERED = 500_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries' text, the thresholds, and the score for each length and count of evidence."""
+    """The dictionaries' words, the least gain of evidence, and the score for each length and count of evidence."""
 
-    toxic: bytes
-    ordinary: bytes
-    longest: int
+    toxic: tuple[str, ...]
+    ordinary: tuple[str, ...]
     gain: int
     scores: tuple[float, ...]
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, per_class: int = 1500,
+def training_sample(documents: DataFrame, labels: DataFrame, per_class: int = 600,
                     max_chars: int = 30_000_000) -> DataFrame:
     """(text, toxic) of at most ``per_class`` toxic and twice as many ordinary documents.
 
@@ -73,113 +80,124 @@ def training_sample(documents: DataFrame, labels: DataFrame, per_class: int = 15
 
 def fit(sample: DataFrame, significance: float = 5.0) -> ToxicityModel:
     """Train on a bounded sample of (text, toxic) rows, such as :func:`training_sample` gives."""
-    rows = sorted({(r["text"] or "", int(r["toxic"])) for r in sample.collect() if r["toxic"] is not None})
-    if not rows:
-        raise ValueError("no labelled text to learn toxicity from")
-    windows = [_WINDOW.findall(text.lower()) for text, _ in rows]
-    label = np.array([toxic for _, toxic in rows])
-    total = Counter(label.tolist())
+    rows = _without_copies(sorted({(r["text"] or "", int(r["toxic"])) for r in sample.collect()
+                                   if r["toxic"] is not None}))
+    label = np.array([toxic for _, toxic in rows], int)
+    total = np.bincount(label, minlength=2)
+    base = (total[1] + 1) / (len(rows) + 2) if rows else 0.0
     used = [Counter(), Counter()]
-    for found, toxic in zip(windows, label):
-        used[toxic].update(set(found))
-    toxic_words = []
-    if len(total) == 2:
-        for word, times in used[1].items():
-            share = (times + used[0][word]) / len(rows)
-            spread = math.sqrt(share * (1 - share) * (1 / total[0] + 1 / total[1])) or 1
-            z = (times / total[1] - used[0][word] / total[0]) / spread
-            if times > 2 and z > significance:
-                toxic_words.append((z, word))
-    toxic_words = [w for _, w in sorted(toxic_words)][-2000:]
-    toxic = _spaced(toxic_words)
-    common = [w for w, _ in sorted(used[0].items(), key=lambda x: (-x[1], x[0]))[:4000] if w not in set(toxic_words)]
-    ordinary = _spaced(common)[:max(len(toxic), 8)]
-    base = (total[1] + 1) / (len(rows) + 2)
-    if not toxic_words:
-        return ToxicityModel(b" " * 8, b" " * 8, 0, 0, (base,) * len(_COUNTS) * (len(_LONG) + 1))
-    lengths = _Lengths(toxic, ordinary)
-    limits = sorted({lengths(w)[0] for w in toxic_words})
-    sizes = {w: lengths(w, limits[-1]) for w in set().union(*map(set, windows))}
-    near = [[sizes[w] for w in found if sizes[w][0] <= limits[-1]] for found in windows]
-    sizes_of_texts = np.array([len(found) for found in windows])
+    for words, toxic in rows:
+        used[toxic].update({word[:n] for word in set(words) for n in range(_LEAST, len(word))} | {f"{w} " for w in words})
+    toxic = _significant(used, total, significance) if total.all() else ()
+    common = sorted(((-n, word) for word, n in used[0].items() if word[-1] == " "))[:300]
+    model = ToxicityModel(toxic, tuple(word.strip() for _, word in common), 0,
+                          (base,) * len(_COUNTS) * (len(_LONG) + 1))
+    if not toxic:
+        return model
+    gains, windows = _Gains(model), np.array([-(-len(words) // WINDOW) for words, _ in rows])
+    found = [gains(words) for words, _ in rows]
     best = None
-    for longest in limits:
-        for gain in (1, 3, 5, 7):
-            counts = np.array([sum(one <= longest and two - one >= gain for one, two in found) for found in near])
-            places = _places(counts, sizes_of_texts)
-            scores = _shares(places, label, base)
-            chance = np.clip(np.array(scores)[places], 1e-6, 1 - 1e-6)
-            fit_ = np.where(label == 1, np.log(chance), np.log(1 - chance)).sum()
-            if best is None or fit_ > best[0]:
-                best = fit_, longest, gain, scores
-    return ToxicityModel(toxic, ordinary, *best[1:])
+    for gain in range(3, 9):
+        counts = np.array([(g >= gain).sum() for g in found])
+        places = _places(counts, windows)
+        scores = _shares(places, label, base)
+        chance = np.clip(np.array(scores)[places], 1e-6, 1 - 1e-6)
+        likelihood = np.where(label == 1, np.log(chance), np.log(1 - chance)).sum()
+        if best is None or likelihood > best[0]:
+            best = likelihood, gain, scores
+    return ToxicityModel(model.toxic, model.ordinary, *best[1:])
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """Score of a text column, from 0 to 1; higher is likelier toxic."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        evidence = _evidence_of(model)
-        if len(evidence) > _REMEMBERED:
-            evidence.clear()
-        windows = [_WINDOW.findall(t.lower()) if t else [] for t in texts.to_pylist()]
-        counts = [sum(map(evidence.__getitem__, found)) for found in windows]
-        return pa.array(np.array(model.scores)[_places(counts, list(map(len, windows)))], pa.float64())
+        gains, counts, windows = _gains_of(model), [], []
+        for text in texts.to_pylist():
+            found = gains(_words(text)) if model.toxic else np.zeros(0)
+            counts.append((found >= model.gain).sum())
+            windows.append(len(found))
+        return pa.array(np.array(model.scores)[_places(counts, windows)], pa.float64())
 
     return score(text)
 
 
-def _spaced(words: list[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+def _words(text: str | None) -> list[str]:
+    return [word[:_LETTERS] for word in _WORD.findall((text or "").lower())]
 
 
-def _tripled(text: bytes) -> bytes:
-    out = bytearray(3 * len(text))
-    for i, table in enumerate(_TRIPLED):
-        out[i::3] = text.translate(table)
-    return bytes(out)
+def _without_copies(rows: list[tuple[str, int]]) -> list[tuple[list[str], int]]:
+    """The texts' words, but only one of texts that share one of their rarest-looking word triples.
 
-
-class _Lengths:
-    """Compressed length of a window with the toxic and with the ordinary dictionary."""
-
-    def __init__(self, toxic: bytes, ordinary: bytes):
-        settings = zstandard.ZstdCompressionParameters(
-            window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=3, target_length=16,
-            strategy=zstandard.STRATEGY_BTOPT, write_content_size=0, write_dict_id=0,
-            format=zstandard.FORMAT_ZSTD1_MAGICLESS)
-        self.toxic, self.ordinary = (self._compressor(text, settings) for text in (toxic, ordinary))
-
-    @staticmethod
-    def _compressor(text: bytes, settings: zstandard.ZstdCompressionParameters) -> zstandard.ZstdCompressor:
-        words = zstandard.ZstdCompressionDict(_tripled(text), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        words.precompute_compress(compression_params=settings)
-        return zstandard.ZstdCompressor(dict_data=words, compression_params=settings)
-
-    def __call__(self, window: str, longest: int = 1 << 30) -> tuple[int, int]:
-        """Both lengths; the second is 0 if the first exceeds ``longest``."""
-        text = _tripled(f" {window} ".encode())
-        size = len(self.toxic.compress(text))
-        return size, len(self.ordinary.compress(text)) if size <= longest else 0
-
-
-class _Evidence(dict):
-    """Whether a window is evidence, remembered for each window seen."""
+    Near-copies of one toxic text would make all its words look toxic.
+    """
+    seen, kept = set(), []
+    for text, toxic in rows:
+        words = _words(text)
+        triples = {zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(len(words) - 2)}
+        marks = set(sorted(triples)[:3])
+        if not marks & seen:
+            kept.append((words, toxic))
+        seen |= marks
+    return kept
+
+
+def _significant(used: list[Counter], total: np.ndarray, significance: float) -> tuple[str, ...]:
+    """Words (with a space at the end) and beginnings of words typical of toxic texts, none part of another."""
+    found = []
+    for word, times in used[1].items():
+        share = (times + used[0][word]) / total.sum()
+        spread = math.sqrt(share * (1 - share) * (1 / total[0] + 1 / total[1])) or 1
+        z = (times / total[1] - used[0][word] / total[0]) / spread
+        if times > 2 and z > significance and len(word.strip()) >= _LEAST:
+            found.append((-z, -len(word), word))
+    chosen: list[str] = []
+    for _, _, word in sorted(found):
+        if not any(word.strip().startswith(c.strip()) or c.startswith(word.strip()) for c in chosen):
+            chosen.append(word)
+    return tuple(word.strip() for word in chosen[:2000])
+
+
+class _Gains:
+    """How many bytes fewer each window of a text takes with the toxic dictionary."""
 
     def __init__(self, model: ToxicityModel):
-        super().__init__()
-        self.model, self.lengths = model, _Lengths(model.toxic, model.ordinary)
+        self.codes: dict[str, bytes] = {}
+        ordinary = b"".join(map(self._code, model.ordinary))
+        toxic = b"".join(map(self._code, model.toxic))
+        self.compressors = [self._compressor(words) for words in (toxic + ordinary, ordinary)]
 
-    def __missing__(self, window: str) -> bool:
-        one, two = self.lengths(window, self.model.longest)
-        self[window] = found = one <= self.model.longest and two - one >= self.model.gain
-        return found
+    @staticmethod
+    def _compressor(words: bytes) -> zstandard.ZstdCompressor:
+        log = max(15, len(words).bit_length() + 1)
+        settings = zstandard.ZstdCompressionParameters(
+            window_log=log, hash_log=log - 1, chain_log=log - 1, search_log=4, min_match=6, target_length=16,
+            strategy=zstandard.STRATEGY_LAZY, write_content_size=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
+        held = zstandard.ZstdCompressionDict(words.ljust(8, b" "), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        held.precompute_compress(compression_params=settings)
+        return zstandard.ZstdCompressor(dict_data=held, compression_params=settings)
+
+    def _code(self, word: str) -> bytes:
+        if word not in self.codes:
+            if len(self.codes) > _REMEMBERED:
+                self.codes.clear()
+            state, out = 7, bytearray()
+            for letter in word:
+                state = (state * 1_000_003 + ord(letter) * 7919 + 12_345) % (1 << 48)
+                out += (state >> 9).to_bytes(6, "little")[:_CODE]
+            self.codes[word] = bytes(out)
+        return self.codes[word]
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        one, two = self.compressors
+        windows = [b"".join(map(self._code, words[at:at + WINDOW])) for at in range(0, len(words), WINDOW)]
+        return np.array([len(two.compress(w)) - len(one.compress(w)) for w in windows], int)
 
 
 @lru_cache(maxsize=2)
-def _evidence_of(model: ToxicityModel) -> _Evidence:
-    """One memory of windows for all batches of an executor's process."""
-    return _Evidence(model)
+def _gains_of(model: ToxicityModel) -> _Gains:
+    """One set of compressors and word codes for all batches of an executor's process."""
+    return _Gains(model)
 
 
 def _places(counts: np.ndarray | list[int], windows: np.ndarray | list[int]) -> np.ndarray:

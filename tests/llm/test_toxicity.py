@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventfold.llm import toxicity
+from eventfold.llm import jobs, toxicity
 
 # Made-up insults for the test.
 INSULTS = ["grobnik", "zulfa", "vrex"]
@@ -39,6 +39,23 @@ def test_odd_texts(model, documents):
     assert all(0 <= s <= 1 for s in scores)
 
 
+def test_unseen_endings_of_an_insult(spark, documents):
+    # Made-up insult with an ending of its own each time.
+    ending = lambda i: random.Random(i).choice("aeiou") + "".join(random.Random(i).choices("bdfgklm", k=4))
+    rows = [(text(False, i) + (f" krazul{ending(i)} krazul{ending(-i)}" if i % 3 == 0 else ""), int(i % 3 == 0))
+            for i in range(200)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = documents([text(False, 900 + i) + (f" krazul{ending(900 + i)}" if i % 2 else "") for i in range(40)])
+    scores = [r["s"] for r in docs.orderBy("doc_id").select(toxicity.toxicity_score(model, F.col("text")).alias("s")).collect()]
+    assert all((s >= 0.5) == bool(i % 2) for i, s in enumerate(scores))
+
+
+def test_no_training_rows(spark, documents, tmp_path):
+    documents([]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert jobs.score_toxicity(spark, str(tmp_path)).collect() == []
+
+
 def test_one_class_gives_one_score(spark):
     model = toxicity.fit(spark.createDataFrame([("a b", 0), ("c", 0)], "text string, toxic int"))
     assert set(model.scores) == {0.25}
