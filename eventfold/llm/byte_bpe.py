@@ -12,7 +12,7 @@ import tiktoken
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the file: itself if it is printable, else one from U+0100 on."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [byte for byte in range(256) if byte not in shown]
@@ -25,7 +25,7 @@ def encoding(tokenizer_file: str) -> tiktoken.Encoding:
     with open(tokenizer_file, encoding="utf-8") as file:
         content = json.load(file)
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
-    letters = _byte_letters()
+    letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): rank for token, rank in content["model"]["vocab"].items()
              if token not in special}
     return tiktoken.Encoding(tokenizer_file, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)

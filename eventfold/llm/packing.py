@@ -15,70 +15,34 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from eventfold.llm.tables import store
+from eventfold.llm.word_bpe import word_ids
 
 SEQUENCE_TOKENS = 4096
 CLOSING_ID = 1
 #: Pieces of a group, on average; a group is packed in one task.
 GROUP_PIECES = 20_000
-#: Strings between spaces whose ids a task remembers.
-_REMEMBERED = 400_000
 _PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: binary>>"
 
 
-class _Ids:
-    """Token ids of texts, as little-endian unsigned 32-bit integers.
-
-    No token spans a space, so each string between spaces is encoded once and
-    remembered.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        closing = np.array([CLOSING_ID], "<u4").tobytes()
-        out = []
-        for text in texts:
-            parts = (text or "").replace("\n", " ").split(" ")
-            new = [part for part in set(parts) if part not in self.known]
-            if new:
-                if len(self.known) > _REMEMBERED:
-                    self.known = {"": b""}
-                    new = list(set(parts) - {""})
-                for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[part] = np.array(ids.ids, "<u4").tobytes()
-            out.append(b"".join(map(self.known.__getitem__, parts)) + closing)
-        return out
-
-
-@lru_cache(maxsize=2)
-def _ids_of(tokenizer_file: str) -> _Ids:
-    """One encoder for all batches of an executor's process."""
-    return _Ids(tokenizer_file)
-
-
 def token_pieces(documents: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS,
                  keep_ids: bool = False) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of each piece, and its ``ids`` if they are asked for.
 
-    ``tokenizer_file`` is a ``tokenizers`` file that every executor can open.
+    ``tokenizer_file`` is a ``tokenizers`` file of BPE with word ends that every executor can open.
     ``ids`` holds the ids as little-endian unsigned 32-bit integers.
     """
     @F.arrow_udf(_PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
-        for ids in _ids_of(tokenizer_file)(texts.to_pylist()):
+        for ids in word_ids(tokenizer_file)(texts.to_pylist(), CLOSING_ID):
             cuts = range(0, len(ids), 4 * tokens)
             rows.append([dict(piece=i, start=at // 4, length=len(part) // 4, ids_crc32=zlib.crc32(part),
                               ids=part if keep_ids else None)

@@ -8,6 +8,7 @@ from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
 from eventfold.llm import packing
+from eventfold.llm.word_bpe import word_ids
 
 
 @pytest.fixture(scope="module")
@@ -15,6 +16,13 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aAbe's.,\n\u0301 12<|>Σ\x01")), max_size=30))
+def test_ids_are_those_of_the_tokenizer(tokenizer_file, text):
+    ids = np.frombuffer(word_ids(tokenizer_file)([text], 7)[0], "<u4").tolist()
+    assert ids == [*word_ids(tokenizer_file).tokenizer.encode(text, add_special_tokens=False).ids, 7]
+
+
 @settings(max_examples=80, deadline=None)
 @given(st.lists(st.integers(1, 50), max_size=60))
 def test_packed_sequences_hold_every_piece_once(lengths):
