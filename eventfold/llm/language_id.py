@@ -7,7 +7,8 @@ through time, on a bounded sample of labelled texts, and then labels texts in
 Arrow batches on the executors.
 
 Cases: a null text, or one without any letter, is ``und`` with score 0.  Other
-columns of the input play no part.  Equal texts get equal results.
+columns of the input play no part.  Equal texts get equal results.  Without any
+labelled text to learn from, every text is ``und``.
 """
 
 from __future__ import annotations
@@ -56,8 +57,6 @@ def training_sample(documents: DataFrame, per_language: int = 300, max_chars: in
 def fit(sample: DataFrame, hidden: int = 8, steps: int = 140, batch: int = 256, seed: int = 7) -> LanguageModel:
     """Train on a bounded sample of (text, lang) rows, such as :func:`training_sample` gives."""
     rows = sorted((r["lang"], r["text"]) for r in sample.collect() if r["text"] and r["lang"])
-    if not rows:
-        raise ValueError("no labelled text to learn languages from")
     languages = tuple(sorted({lang for lang, _ in rows}))
     rng = np.random.default_rng(seed)
     pools = []
@@ -70,7 +69,7 @@ def fit(sample: DataFrame, hidden: int = 8, steps: int = 140, batch: int = 256,
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     square = {k: np.zeros_like(v) for k, v in weights.items()}
     length = SEGMENT // 2
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1) if languages else ():
         label = rng.integers(len(languages), size=batch)
         starts = [rng.integers(len(pools[k]) - length + 1) for k in label]
         inputs = np.stack([pools[k][s:s + length] for k, s in zip(label, starts)], axis=1)
@@ -96,7 +95,7 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
                                           ["lang_pred", "score"])
 
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return F.when(text.rlike(r"\p{L}"), label(text)).otherwise(nothing)
+    return F.when(text.rlike(r"\p{L}"), label(text)).otherwise(nothing) if model.languages else nothing
 
 
 def document_probabilities(model: LanguageModel, texts: pa.Array) -> np.ndarray:

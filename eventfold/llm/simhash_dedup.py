@@ -29,7 +29,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.tables import store
@@ -68,19 +68,24 @@ def _majority(hashes: np.ndarray, block: int = 1 << 16) -> int:
 
 def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, bits) of every row; ``bits`` holds the fingerprint as a signed 64-bit integer."""
+    return documents.select("doc_id", _bits(F.col("text"), words).alias("bits"))
+
+
+def _bits(text: Column, words: int) -> Column:
     @F.arrow_udf("long")
     def bits(texts: pa.Array) -> pa.Array:
         found = np.fromiter((fingerprint(t, words) for t in texts.to_pylist()), np.uint64, len(texts))
         return pa.array(found.view(np.int64))
 
-    return documents.select("doc_id", bits(F.col("text")).alias("bits"))
+    return bits(text)
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row.
+    """(doc_id, fingerprint, component_id, component) of every row.
 
     ``fingerprint`` is 16 hexadecimal digits, ``component_id`` the smallest
-    ``doc_id`` that links reach, the row's own included.
+    ``doc_id`` that links reach, the row's own included.  ``component`` tells
+    components apart that share it, as rows may repeat a ``doc_id``.
     """
     documents = store(fingerprints(documents, words), "fingerprints")
     distinct = store(documents.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -89,23 +94,34 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, distance:
     classes = distinct.join(components, F.col("bits") == F.col("node"), "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(smallest, "component").select(F.col("bits").alias("_bits"), "component_id")
+    named = classes.join(smallest, "component").select(F.col("bits").alias("_bits"), "component_id", "component")
     return documents.join(named, F.col("bits") == F.col("_bits")).select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", _digits("bits").alias("fingerprint"), "component_id", "component")
+
+
+def _digits(bits: str) -> Column:
+    return F.lpad(F.lower(F.hex(bits)), 16, "0")
 
 
-def keep_representatives(documents: DataFrame, classes: DataFrame) -> DataFrame:
+def keep_representatives(documents: DataFrame, classes: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each component, that with the smallest ``doc_id``, with all its columns.
 
     ``classes`` is what :func:`near_duplicates` gives for the documents.  Rows with a
-    null ``doc_id`` stay; of rows that repeat one, an arbitrary one does.
+    null ``doc_id`` stay.  Rows that repeat a ``doc_id`` are told apart by their
+    fingerprints, so a text without a duplicate stays whatever its row's id.
     """
-    other = classes.where(F.col("doc_id") != F.col("component_id"))
-    repeated = store(classes.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_id"))
-                            .count().where("count > 1").select("_id"), "repeated-ids")
-    going = other.select(F.col("doc_id").alias("_id")).distinct().unionByName(repeated)
-    once = documents.join(repeated, documents["doc_id"] == repeated["_id"], "left_semi").dropDuplicates(["doc_id"])
-    return documents.join(going, documents["doc_id"] == going["_id"], "left_anti").unionByName(once)
+    known = classes.where(F.col("doc_id").isNotNull())
+    repeated = store(known.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"), "repeated-ids")
+    going = known.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct()
+    going = going.union(repeated)
+    once = documents.join(going, documents["doc_id"] == going["_id"], "left_anti")
+    shared = documents.join(repeated, documents["doc_id"] == repeated["_id"], "left_semi")
+    first = known.where(F.col("doc_id") == F.col("component_id")).join(
+        repeated, F.col("doc_id") == F.col("_id"), "left_semi").select(
+        F.col("doc_id").alias("_first_id"), F.col("fingerprint").alias("_print"), F.col("component").alias("_component")).distinct()
+    marked = shared.withColumn("_bits", _bits(F.col("text"), words)).withColumn("_digits", _digits("_bits"))
+    kept = marked.join(first, (F.col("doc_id") == F.col("_first_id")) & (F.col("_digits") == F.col("_print")))
+    return once.unionByName(kept.dropDuplicates(["_component"]).select(*documents.columns))
 
 
 def links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:

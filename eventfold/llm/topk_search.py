@@ -13,7 +13,8 @@ Queries and vectors meet in blocks, so a task holds one block of each.
 Cases: vectors that are null or hold a null or a non-finite component take no
 part.  Shorter vectors count as filled up with zeros.  Ties go to the smaller id.
 A query never finds its own row; rows that repeat its id can't be told from it
-and are left out as well.  Without other rows a query has no result.
+and are left out as well.  Of query rows that repeat an id, the smallest vector
+asks.  Without other rows a query has no result.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     usable = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     vectors = store(vectors.where(usable & F.col("vec_id").isNotNull()).select("vec_id", "vector"), "vectors")
     blocks = max(1, -(-vectors.count() // VECTOR_BLOCK))
-    queries = vectors.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
+    queries = vectors.where(is_query).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("asked"))
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     there = (vectors.withColumn("v", block(blocks))

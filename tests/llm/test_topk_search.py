@@ -31,6 +31,11 @@ def test_scores_equal_brute_force(spark, monkeypatch):
     assert set(found) == brute_force(rows, [i for i in rows if i % 10 == 0], 5)
 
 
+def test_repeated_query_rows_ask_once(spark):
+    rows = [(0, [1, 2]), (0, [1, 2]), (0, [9, 9]), (1, [3, 4]), (3, [1, 1]), (5, [0, 1])]
+    assert sorted(search(spark, rows, 2, 2)) == [(0, 1, 1, 11), (0, 2, 3, 3)]
+
+
 def test_few_odd_and_no_rows(spark):
     rows = {0: [1, 2], 1: [3, 4], 2: [-1, 0]}
     odd = [(10, None), (20, [1, None]), (None, [1, 2])]
