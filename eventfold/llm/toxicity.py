@@ -87,7 +87,7 @@ def fit(sample: DataFrame, significance: float = 5.0) -> ToxicityModel:
     base = (total[1] + 1) / (len(rows) + 2) if rows else 0.0
     used = [Counter(), Counter()]
     for words, toxic in rows:
-        used[toxic].update({word[:n] for word in set(words) for n in range(_LEAST, len(word))} | {f"{w} " for w in words})
+        used[toxic].update({word[:n] for word in set(words) for n in range(_LEAST, min(len(word), _LETTERS))} | {f"{w} " for w in words})
     toxic = _significant(used, total, significance) if total.all() else ()
     common = sorted(((-n, word) for word, n in used[0].items() if word[-1] == " "))[:300]
     model = ToxicityModel(toxic, tuple(word.strip() for _, word in common), 0,
@@ -123,7 +123,7 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 
 
 def _words(text: str | None) -> list[str]:
-    return [word[:_LETTERS] for word in _WORD.findall((text or "").lower())]
+    return _WORD.findall((text or "").lower())
 
 
 def _without_copies(rows: list[tuple[str, int]]) -> list[tuple[list[str], int]]:
@@ -158,13 +158,26 @@ def _significant(used: list[Counter], total: np.ndarray, significance: float) ->
     return tuple(word.strip() for word in chosen[:2000])
 
 
+class _Codes(dict):
+    """The bytes that stand for a word, remembered for each word seen."""
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > _REMEMBERED:
+            self.clear()
+        state, out = 7, bytearray()
+        for letter in word[:_LETTERS]:
+            state = (state * 1_000_003 + ord(letter) * 7919 + 12_345) % (1 << 48)
+            out += (state >> 9).to_bytes(6, "little")[:_CODE]
+        self[word] = found = bytes(out)
+        return found
+
+
 class _Gains:
     """How many bytes fewer each window of a text takes with the toxic dictionary."""
 
     def __init__(self, model: ToxicityModel):
-        self.codes: dict[str, bytes] = {}
-        ordinary = b"".join(map(self._code, model.ordinary))
-        toxic = b"".join(map(self._code, model.toxic))
+        self.code = _Codes().__getitem__
+        ordinary, toxic = (b"".join(map(self.code, words)) for words in (model.ordinary, model.toxic))
         self.compressors = [self._compressor(words) for words in (toxic + ordinary, ordinary)]
 
     @staticmethod
@@ -177,20 +190,9 @@ class _Gains:
         held.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=held, compression_params=settings)
 
-    def _code(self, word: str) -> bytes:
-        if word not in self.codes:
-            if len(self.codes) > _REMEMBERED:
-                self.codes.clear()
-            state, out = 7, bytearray()
-            for letter in word:
-                state = (state * 1_000_003 + ord(letter) * 7919 + 12_345) % (1 << 48)
-                out += (state >> 9).to_bytes(6, "little")[:_CODE]
-            self.codes[word] = bytes(out)
-        return self.codes[word]
-
     def __call__(self, words: list[str]) -> np.ndarray:
         one, two = self.compressors
-        windows = [b"".join(map(self._code, words[at:at + WINDOW])) for at in range(0, len(words), WINDOW)]
+        windows = [b"".join(map(self.code, words[at:at + WINDOW])) for at in range(0, len(words), WINDOW)]
         return np.array([len(two.compress(w)) - len(one.compress(w)) for w in windows], int)
 
 
