@@ -378,11 +378,11 @@ def migrate_with_passthrough(spark: SparkSession, root: str) -> DataFrame:
     return write_table(base_stage(spark, inputs, passthrough=True), f"{out}/base")
 
 
-def write_events_partitioned(spark: SparkSession, root: str) -> DataFrame:
-    """The canonical table laid out by event date and sorted by relation."""
+def write_events_partitioned(spark: SparkSession, root: str, keys=("source_relation",)) -> DataFrame:
+    """The canonical table laid out by event date and clustered by ``keys``."""
     events = canonical_events(spark, root)
     out = _new_dir(spark, "write_events_partitioned", root)
-    stored = write_partitioned(events, f"{out}/events")
+    stored = write_partitioned(events, f"{out}/events", keys)
     return stored.select(*events.columns, "event_date")
 
 

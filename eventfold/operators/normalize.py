@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from eventfold.config import MigrationSpec, Target
 from eventfold.functions.convert import conversion_failed, convert_to
 from eventfold.functions.envelope import object_from_fields
+from eventfold.operators.dedupe import content_hash
 from eventfold.sources.sinks import utc_timestamp
 
 
@@ -140,7 +141,8 @@ def build_base(sources: dict[str, DataFrame], spec: MigrationSpec, *, passthroug
     ``archive`` holds rows of further relations, named in ``source_relation``.
 
     ``row_limit`` takes at most that many rows from each table before the
-    union (development runs).  ``time_range`` = (start, end) keeps rows with
+    union (development runs), those with the lowest hash, so that every run takes
+    the same ones.  ``time_range`` = (start, end) keeps rows with
     ``start <= derived_tstamp < end``.
     """
     tables = list(sources.items())
@@ -150,7 +152,7 @@ def build_base(sources: dict[str, DataFrame], spec: MigrationSpec, *, passthroug
     frames = []
     for relation, df in tables:
         if row_limit is not None:
-            df = df.limit(int(row_limit))
+            df = df.orderBy(content_hash(df)).limit(int(row_limit))
         frames.append(normalize_source(df, relation, spec, extra, problems))
     base = union_all(frames)
     if time_range is not None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -61,20 +62,58 @@ def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", utc_date(F.col("derived_tstamp")))
 
 
+def _ordered_number(df: DataFrame, key: str) -> Column:
+    """A number in the order of the key's values; text counts by its first seven bytes."""
+    if isinstance(df.schema[key].dataType, T.StringType):
+        first = F.rpad(F.hex(F.substring(F.encode(F.col(key), "UTF-8"), 1, 7)), 14, "0")
+        return F.conv(first, 16, 10).cast("double")
+    return F.col(key).cast("double")
+
+
+def curve_place(df: DataFrame, keys, bits: int = 6) -> Column:
+    """A row's place on a Z-shaped curve through the space of several keys.
+
+    Each key's values fall into ``2 ** bits`` equally full ranges, whose numbers' bits
+    are interleaved.  Rows close on the curve are close in every key, so a file of
+    neighbours is narrow in all of them, and a filter on any key skips most files.
+    """
+    numbers = [_ordered_number(df, key) for key in keys]
+    shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
+    bounds = df.agg(*[F.percentile_approx(n, shares, 1000).alias(f"b{i}") for i, n in enumerate(numbers)]).first()
+    place = F.lit(0).cast("long")
+    for k, (number, limits) in enumerate(zip(numbers, bounds)):
+        limits = F.array(*map(F.lit, sorted(set(limits or [0.0]))))
+        below = F.coalesce(F.size(F.filter(limits, lambda limit: limit <= number)), F.lit(0)).cast("long")
+        for bit in range(bits):
+            one = F.shiftright(below, bit).bitwiseAND(F.lit(1).cast("long"))
+            place = place.bitwiseOR(F.shiftleft(one, bit * len(numbers) + k))
+    return place
+
+
+def _laid_out(df: DataFrame, keys, partitions: int | None) -> DataFrame:
+    """Rows with event_date dealt to tasks by date and keys, each task's rows sorted.
+
+    Event time and id follow the keys, so a date with one dominant relation is dealt
+    to several tasks as well.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [F.col(k) for k in keys] if len(keys) < 2 else [curve_place(df, keys)]
+    return (df.repartitionByRange(n, F.col("event_date").asc_nulls_first(), *by, F.col("derived_tstamp"),
+                                  F.xxhash64("event_id"))
+              .sortWithinPartitions("event_date", *keys))
+
+
 def write_partitioned(df: DataFrame, path: str, keys=("source_relation",), partitions: int | None = None,
                       mode: str = "overwrite") -> DataFrame:
     """Write rows partitioned by ``event_date`` (UTC date of derived_tstamp), sorted by keys.
 
-    Rows are range-partitioned on (event_date, keys) first, so each task holds
-    a contiguous slice of days and writes few, large, sorted files, and a busy
-    day is split over several tasks instead of landing in one.  NULL dates go
-    to their own partition.
+    Rows are range-partitioned on date and keys first, so each task holds a
+    contiguous slice and writes few, large, sorted files.  Several keys are
+    followed along a curve (:func:`curve_place`), so that each of them helps to
+    skip files.  NULL dates go to their own partition.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = (with_event_date(df)
-            .repartitionByRange(n, F.col("event_date").asc_nulls_first(), *[F.col(k) for k in keys])
-            .sortWithinPartitions("event_date", *keys))
+    laid = _laid_out(with_event_date(df), keys, partitions)
     writer = laid.write.mode(mode).partitionBy("event_date")
     if mode == "overwrite" and spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() != "static":
         writer = writer.option("partitionOverwriteMode", "static")
@@ -84,10 +123,7 @@ def write_partitioned(df: DataFrame, path: str, keys=("source_relation",), parti
 
 def overwrite_days(df: DataFrame, path: str, keys=("source_relation",), partitions: int | None = None) -> None:
     """Replace only the ``event_date`` partitions present in ``df`` (which has event_date)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, F.col("event_date").asc_nulls_first(), *[F.col(k) for k in keys])
-       .sortWithinPartitions("event_date", *keys)
+    (_laid_out(df, keys, partitions)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_date").parquet(path))
 
