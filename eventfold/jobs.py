@@ -28,7 +28,7 @@ from eventfold.operators.contexts import (
     context_column_map,
     resource_from_columns,
 )
-from eventfold.operators import analytics, diagnostics, reports
+from eventfold.operators import analytics, context_checks, diagnostics, erasure, reports
 from eventfold.operators.dedupe import KEEP, dedupe_ranked
 from eventfold.operators.normalize import normalize_source, passthrough_schema
 from eventfold.operators.rules import (
@@ -477,6 +477,12 @@ def report_payload_shapes(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_payload_shapes(events, inputs.spec)
 
 
+def validate_contexts(spark: SparkSession, root: str, fields=None) -> DataFrame:
+    """Problems of the attached contexts with their schemas' fields, and the events that show them."""
+    _, events, inputs = canonical_build(spark, root)
+    return context_checks.validate_contexts(events, inputs.spec, fields)
+
+
 def report_acceptance(spark: SparkSession, root: str) -> DataFrame:
     """Pass/fail on the four production targets."""
     base, events, inputs = canonical_build(spark, root)
@@ -588,6 +594,18 @@ def stitch_user_identities(spark: SparkSession, root: str) -> DataFrame:
     return analytics.stitch_user_identities(spark, canonical_events(spark, root))
 
 
+def build_user_table(spark: SparkSession, root: str) -> DataFrame:
+    """The users table: one row per person across devices, sites and apps, written and read back."""
+    return write_table(analytics.build_user_table(all_app_events(spark, root)),
+                       f"{_new_dir(spark, 'build_user_table', root)}/users")
+
+
+def erase_users(spark: SparkSession, root: str, user_ids: DataFrame) -> DataFrame:
+    """Writes the events of all sources and apps without these users'; returns the log of erased rows."""
+    _, log = erasure.erase_users(all_app_events(spark, root), user_ids, f"{_new_dir(spark, 'erase_users', root)}/events")
+    return log
+
+
 def suggest_event_rules(spark: SparkSession, root: str) -> DataFrame:
     """Proposed event names for relations no rule covers."""
     _, events, inputs = canonical_build(spark, root)

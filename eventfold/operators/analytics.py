@@ -11,6 +11,7 @@
   backward as-of join without pairs.
 * ``stitch_user_identities``: connected components of the device/user graph
   by alternating star contractions.
+* ``build_user_table``: one row per person, from one summary per user and device.
 * ``suggest_event_rules`` and ``detect_volume_anomalies``: rule proposals
   learned from classified rows, and robust day-level volume outliers.
 """
@@ -164,6 +165,35 @@ def stitch_user_identities(spark: SparkSession, events: DataFrame) -> DataFrame:
                  .select(F.expr("substring(device, 3)").alias("domain_userid"), "identity", "component_devices"))
 
 
+def build_user_table(events: DataFrame) -> DataFrame:
+    """One row per person: ids, devices, volume, time span, apps and first campaign.
+
+    A person is a connected group of user and device ids; a row that holds both links
+    them.  Events are first summed up per (user id, device), before any shuffle, so
+    that only these summaries are joined with the groups and a busy device is no burden.
+    """
+    device, user = F.concat(F.lit("d:"), F.col("domain_userid")), F.concat(F.lit("u:"), F.col("user_id"))
+    touched = F.col("mkt_source").isNotNull() & F.col("derived_tstamp").isNotNull()
+    touch = F.struct("derived_tstamp", "event_id", "mkt_source", "mkt_medium", "mkt_campaign")
+    pairs = events.where(device.isNotNull() | user.isNotNull()).groupBy("user_id", "domain_userid").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event") == "page_view").alias("page_views"),
+        F.min("derived_tstamp").alias("first_seen"), F.max("derived_tstamp").alias("last_seen"),
+        F.collect_set("app_id").alias("app_ids"), F.min(F.when(touched, touch)).alias("_touch"))
+    visits = sessionize_events(events).groupBy("domain_userid").agg(F.max("session_index").alias("sessions"))
+    people = connected_components(events.select(device.alias("a"), user.alias("b")).dropna().distinct())
+    rows = pairs.unionByName(visits, allowMissingColumns=True).withColumn("_id", F.coalesce(device, user))
+    persons = rows.join(people, F.col("_id") == F.col("node"), "left").groupBy(F.coalesce("component", "_id")).agg(
+        F.min("user_id").alias("user_id"), F.min("domain_userid").alias("domain_userid"),
+        F.count_distinct("user_id").alias("user_ids"), F.count_distinct("domain_userid").alias("devices"),
+        F.sum("events").alias("events"), F.sum("page_views").alias("page_views"),
+        F.coalesce(F.sum("sessions"), F.lit(0)).cast("bigint").alias("sessions"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("app_ids")))).alias("app_ids"), F.min("_touch").alias("_touch"))
+    return persons.select(
+        "user_id", "domain_userid", "user_ids", "devices", "events", "page_views", "sessions", "first_seen", "last_seen",
+        "app_ids", *[F.col("_touch")[c].alias(f"first_{c}") for c in ("mkt_source", "mkt_medium", "mkt_campaign")])
+
+
 def normalized_name(name) -> F.Column:
     """Event-name key: surrounding white space removed, lower case, inner runs of
     spaces, dashes and dots as one underscore."""
