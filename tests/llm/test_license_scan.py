@@ -68,6 +68,24 @@ You may obtain a copy of the License at
     CC.format("Attribution"): "CC-BY-4.0",
     CC.format("Attribution-ShareAlike"): "CC-BY-SA-4.0",
     CC.format("Attribution-NonCommercial"): "CC-BY-NC-4.0",
+    """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""": "ISC",
+    """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted.""": "0BSD",
+    """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""": "Zlib",
+    "This is free and unencumbered software released into the public domain.": "Unlicense",
+    """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""": "MPL-2.0",
+} | {
+    GPL.replace("GNU General", f"GNU {kind} General").format(";", end.format(version)): f"{short}-{spdx}-{when}"
+    for kind, short, version, spdx in (("Lesser", "LGPL", "2.1", "2.1"), ("Lesser", "LGPL", "3", "3.0"),
+                                       ("Affero", "AGPL", "3", "3.0"))
+    for end, when in (("; either version {} of the License, or (at your option) any later version", "or-later"),
+                      (", version {}", "only"))
 }
 
 
@@ -76,3 +94,19 @@ def test_official_headers_of_every_licence(documents):
     commented = [" * " + text.replace("\n", "\n * ") for text in HEADERS]
     found = license_scan.declared_licenses(documents([*HEADERS, *commented])).orderBy("doc_id").collect()
     assert [r["licenses"] for r in found] == [[name] for name in HEADERS.values()] * 2
+
+
+def test_notices_and_tags_by_name(documents):
+    texts = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0+ */\nint x;": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: LGPL-2.1-only\nimport os": ["LGPL-2.1-only"],
+        "Licensed under the MIT license (see LICENSE)": ["MIT"],
+        "Usage. This software is distributed under the terms of the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": ["BSL-1.0"],
+        "This program is released under the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+        "This project is licensed under the AGPLv3": ["AGPL-3.0-only"],
+        "This project is not licensed under the GPL version 3.": [], "It was not released under the MIT License.": [],
+        "We were under the MIT dome.": [], "This project is licensed under the terms of our contract.": []}
+    found = license_scan.declared_licenses(documents(list(texts))).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == list(texts.values())
