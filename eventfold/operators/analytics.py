@@ -81,7 +81,9 @@ def sessionize_events(events: DataFrame, carried: tuple[str, ...] = ()) -> DataF
     opened = F.when(F.col("_opens"), F.col("_rows_before") + 1)
     hours = hours.withColumn("_open_start", F.coalesce(opened, F.max(
         F.coalesce(F.col("_rows_before") + F.col("_inner_start"), opened)).over(before)))
-    out = local.join(hours, (F.col("domain_userid") == F.col("_device")) & (F.col("_hour") == F.col("_h")))
+    # Spark takes the few columns of a wide table for far smaller than they are and would collect the summaries
+    # in the driver to broadcast them; the hint has both sides merged where they lie
+    out = local.join(hours.hint("merge"), (F.col("domain_userid") == F.col("_device")) & (F.col("_hour") == F.col("_h")))
     start = F.coalesce(F.col("_rows_before") + F.col("_last_start"), F.col("_open_start"))
     return out.select(
         "event_id", "domain_userid", (F.col("_sessions") + F.col("_starts")).cast("int").alias("session_index"),
@@ -136,7 +138,7 @@ def attribute_form_submits(events: DataFrame, hours: int = 720) -> DataFrame:
     by_hour = Window.partitionBy("_device").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (in_order.groupBy(F.col("domain_userid").alias("_device"), F.col("_hour").alias("_h"))
                        .agg(F.max("_touch").alias("_latest")).withColumn("_far", F.max("_latest").over(by_hour)))
-    found = submits.join(earlier, (F.col("domain_userid") == F.col("_device")) & (F.col("_hour") == F.col("_h")), "left")
+    found = submits.join(earlier.hint("merge"), (F.col("domain_userid") == F.col("_device")) & (F.col("_hour") == F.col("_h")), "left")
     last = F.coalesce("_near", "_far")
     in_time = F.unix_micros("submitted_at") - F.unix_micros(last["touched_at"]) <= hours * MICROS_PER_HOUR
     credited = found.withColumn("_last", F.when(in_time, last)).select("event_id", "domain_userid", "submitted_at", "_last.*")

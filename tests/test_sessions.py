@@ -79,3 +79,8 @@ def test_submissions_are_credited_to_the_last_touch(spark, rows):
     assert got == {"in": "t", "out": None}
     got = analytics.attribute_form_submits(spark.createDataFrame(rows, COLUMNS)).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(credited(rows), key=repr)
+
+
+def test_no_side_of_the_session_join_is_collected(spark, rows):
+    plan = analytics.sessionize_events(spark.createDataFrame(rows, COLUMNS))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
