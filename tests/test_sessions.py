@@ -82,5 +82,6 @@ def test_submissions_are_credited_to_the_last_touch(spark, rows):
 
 
 def test_no_side_of_the_session_join_is_collected(spark, rows):
-    plan = analytics.sessionize_events(spark.createDataFrame(rows, COLUMNS))._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    for build in (analytics.sessionize_events, analytics.build_session_table):
+        plan = build(spark.createDataFrame(rows, COLUMNS))._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
