@@ -184,7 +184,7 @@ def build_user_table(events: DataFrame) -> DataFrame:
     visits = sessionize_events(events).groupBy("domain_userid").agg(F.max("session_index").alias("sessions"))
     people = connected_components(events.select(device.alias("a"), user.alias("b")).dropna().distinct())
     rows = pairs.unionByName(visits, allowMissingColumns=True).withColumn("_id", F.coalesce(device, user))
-    persons = rows.join(people, F.col("_id") == F.col("node"), "left").groupBy(F.coalesce("component", "_id")).agg(
+    persons = rows.join(people.hint("merge"), F.col("_id") == F.col("node"), "left").groupBy(F.coalesce("component", "_id")).agg(
         F.min("user_id").alias("user_id"), F.min("domain_userid").alias("domain_userid"),
         F.count_distinct("user_id").alias("user_ids"), F.count_distinct("domain_userid").alias("devices"),
         F.sum("events").alias("events"), F.sum("page_views").alias("page_views"),

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from eventfold.session import ensure_checkpoint_dir
 
 
+# Up to so many links, Spark may broadcast the smallest neighbours; a broadcast passes through the driver.
+MAX_BROADCAST_LINKS = 100_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every linked node; ``links`` has two columns of one orderable type.
 
@@ -28,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                   .distinct().checkpoint())
     state = _fingerprint(edges)
     while state[0]:
-        edges = _to_smallest(_to_smallest(_both_ways(edges), keep_lower=False), keep_lower=True).checkpoint()
+        merged = state[0] > MAX_BROADCAST_LINKS
+        edges = _to_smallest(_to_smallest(_both_ways(edges), False, merged), True, merged).checkpoint()
         before, state = state, _fingerprint(edges)
         if state == before:
             break
@@ -40,14 +45,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
 
 
-def _to_smallest(edges: DataFrame, keep_lower: bool) -> DataFrame:
+def _to_smallest(edges: DataFrame, keep_lower: bool, merged: bool) -> DataFrame:
     """Link the nodes around each ``high`` to the smallest one among them and itself.
 
     With ``keep_lower`` the edges point to lower nodes and all of them move;
-    without it only the neighbours above the node do.
+    without it only the neighbours above the node do.  ``merged`` keeps Spark from
+    broadcasting, whatever size it takes the links for.
     """
     least = edges.groupBy(F.col("high").alias("centre")).agg(F.least(F.min("low"), F.min("high")).alias("least"))
-    around = edges.join(least, F.col("high") == F.col("centre"))
+    around = edges.join(least.hint("merge") if merged else least, F.col("high") == F.col("centre"))
     if keep_lower:
         moved = around.select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(
             least.select(F.col("centre").alias("high"), F.col("least").alias("low")))

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from eventfold import jobs
-from eventfold.operators import analytics, erasure
+from eventfold.operators import analytics, components, erasure
 
 START = datetime(2024, 1, 1)
 NAMES = ["event_id", "domain_userid", "user_id", "derived_tstamp", "event", "app_id", "mkt_source", "mkt_medium",
@@ -105,3 +105,9 @@ def test_users_hold_all_events_of_known_users_and_devices(spark, sf001):
     known = jobs.all_app_events(spark, sf001).where("user_id is not null or domain_userid is not null")
     assert users.agg({"events": "sum"}).first()[0] == known.count()
     assert users.select("user_id", "domain_userid").distinct().count() == users.count()
+
+
+def test_many_links_are_merged_and_not_broadcast(spark):
+    edges = spark.createDataFrame([("b", "a"), ("c", "b")], "high string, low string")
+    plan = components._to_smallest(edges, True, merged=True)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
