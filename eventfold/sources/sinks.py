@@ -16,7 +16,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 # New increments up to this many rows have their ids broadcast when probing
 # the existing table, so the existing table is scanned but never shuffled.
-MAX_BROADCAST_INCREMENT = 2_000_000
+# A broadcast passes through the driver, which holds this many ids in some 10 MB.
+MAX_BROADCAST_INCREMENT = 100_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -133,15 +134,16 @@ def new_events_only(new: DataFrame, existing: DataFrame, new_rows_hint: int | No
 
     A small increment probes the existing table with a broadcast of its ids
     (a left-semi scan of one column, no shuffle of the existing table);
-    a large one falls back to a shuffled anti join.
+    a large one is merged with the existing ids, which only the hint ensures:
+    Spark takes one column of a wide table for far smaller than it is.
     """
-    new_ids = new.select(F.col("event_id").alias("_new_id")).distinct()
     if new_rows_hint is not None and new_rows_hint <= MAX_BROADCAST_INCREMENT:
+        new_ids = new.select(F.col("event_id").alias("_new_id")).distinct()
         seen = existing.select("event_id").join(
             F.broadcast(new_ids), F.col("event_id").eqNullSafe(F.col("_new_id")), "left_semi")
         seen = seen.select(F.col("event_id").alias("_seen_id")).distinct()
         return new.join(F.broadcast(seen), new["event_id"].eqNullSafe(seen["_seen_id"]), "left_anti")
-    old_ids = existing.select(F.col("event_id").alias("_seen_id"))
+    old_ids = existing.select(F.col("event_id").alias("_seen_id")).hint("merge")
     return new.join(old_ids, new["event_id"].eqNullSafe(old_ids["_seen_id"]), "left_anti")
 
 
