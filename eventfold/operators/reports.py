@@ -40,13 +40,16 @@ def report_top_events(events: DataFrame) -> DataFrame:
 
 def report_context_status(events: DataFrame, spec: MigrationSpec, pattern: str = "web.%") -> DataFrame:
     """UI and email context labels for each event of relations matching ``pattern``."""
+    status = ["source_relation", "original_event_name", "ui_status", "email_status"]
+    # labelled first, so that the sort moves two words per event and not its contexts
     return (events.where(sql_like(F.col("source_relation"), F.lit(pattern)))
+                  .withColumns({"ui_status": F.when(has_context(_ctx(spec, UI)), "Has UI Context")
+                                              .otherwise("No UI Context"),
+                                "email_status": F.when(has_context(_ctx(spec, EMAIL)), "Has Email Context")
+                                                 .otherwise("No Email Context")})
+                  .select("event_id", *status)
                   .orderBy("source_relation", "event_id")  # the id spreads a busy relation over tasks
-                  .select("source_relation", "original_event_name",
-                          F.when(has_context(_ctx(spec, UI)), "Has UI Context")
-                           .otherwise("No UI Context").alias("ui_status"),
-                          F.when(has_context(_ctx(spec, EMAIL)), "Has Email Context")
-                           .otherwise("No Email Context").alias("email_status")))
+                  .select(*status))
 
 
 def report_schema_uris(events: DataFrame, spec: MigrationSpec) -> DataFrame:

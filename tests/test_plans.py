@@ -32,3 +32,9 @@ def test_a_large_increment_is_merged_with_the_stored_ids(spark):
     added = new_events_only(new, stored, 150_000)
     assert "SortMergeJoin" in _plan(added) and "Broadcast" not in _plan(added)
     assert sorted(r.event_id for r in added.collect()) == ["5", "6", "7", "8"]
+
+
+def test_the_context_status_report_sorts_labels_and_not_contexts(spark, sf0001):
+    plan = _plan(jobs.report_context_status(spark, sf0001))
+    dealt = plan[plan.index("Exchange rangepartitioning"):].splitlines()[1]
+    assert "ui_status" in dealt and "Has UI Context" in dealt
