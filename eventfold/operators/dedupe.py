@@ -10,7 +10,8 @@ copy whose relation has the best event rule.  Ranking, best first:
 3. a hash of the row's content, so rows that tie on everything else are
    still picked the same way on every run and partitioning.
 
-This is the only shuffle of event rows in the migration.  It is written as
+This is the only shuffle of event rows in the migration, which hands over only rows
+whose id may occur again.  It is written as
 ``row_number() = 1`` over ``event_id``, which Spark plans with a partial
 ``WindowGroupLimit`` before the exchange: every map task already keeps one row
 per id, so a hot id (all NULL ids form one group) ships at most one row per
