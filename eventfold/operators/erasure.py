@@ -9,17 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventfold.operators.keyfilter import FILTERED_ROWS, key_filter, key_hash, split_by_filter
+
 
 def _same_user(user_id: Column) -> Column:
     """User ids that differ in case or in spaces at their ends belong to one user."""
     return F.lower(F.trim(user_id))
 
 
-def erasure_reasons(events: DataFrame, user_ids: DataFrame) -> DataFrame:
+def erasure_reasons(events: DataFrame, user_ids: DataFrame, filtered_rows: int = FILTERED_ROWS) -> DataFrame:
     """``events`` with a column ``reason``: 'user', 'device' or, for rows that stay, NULL.
 
     ``user_ids`` has one column, the ids to erase; nulls and repeats don't matter.
     Users and devices to erase form one list, which the events are joined with once.
+    From ``filtered_rows`` events on, only those that it may concern are; the others stay
+    where they lie.
     """
     asked = (user_ids.select(F.concat(F.lit("u:"), _same_user(F.col(f"`{user_ids.columns[0]}`"))).alias("_who"))
                      .dropna().distinct())
@@ -31,9 +35,15 @@ def erasure_reasons(events: DataFrame, user_ids: DataFrame) -> DataFrame:
     erased = (asked.withColumn("reason", F.lit("user"))
                    .unionByName(devices.select(F.col("_device").alias("_who"), F.lit("device").alias("reason"))))
     # rows without user and device match nothing; their event ids spread them over all tasks
-    key = F.coalesce(user, device, F.concat(F.lit("e:"), F.col("event_id")))
-    return (events.withColumn("_key", key).join(erased, F.col("_key") == F.col("_who"), "left")
-                  .select(*events.columns, "reason"))
+    keyed = events.withColumn("_key", F.coalesce(user, device, F.concat(F.lit("e:"), F.col("event_id"))))
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(erased, F.col("_key") == F.col("_who"), "left").select(*events.columns, "reason")
+
+    if events.count() < filtered_rows:
+        return joined(keyed)
+    maybe, others = split_by_filter(keyed, F.col("_key"), key_filter(erased.select(key_hash(F.col("_who")))))
+    return joined(maybe).unionByName(others.select(*events.columns, F.lit(None).cast("string").alias("reason")))
 
 
 def erase_users(events: DataFrame, user_ids: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,7 @@
 """The users table and the erasure of users, compared with plain Python.  All event rows are made up."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -111,3 +112,13 @@ def test_many_links_are_merged_and_not_broadcast(spark):
     edges = spark.createDataFrame([("b", "a"), ("c", "b")], "high string, low string")
     plan = components._to_smallest(edges, True, merged=True)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_only_events_that_the_erasure_may_concern_are_joined_with_it(spark):
+    events = spark.createDataFrame([("e1", "u1", "d1"), ("e2", None, "d2"), ("e3", None, None)],
+                                   "event_id string, user_id string, domain_userid string")
+    found = erasure.erasure_reasons(events, spark.createDataFrame([("u1",)], "id string"), filtered_rows=0)
+    maybe, others = (found._jdf.queryExecution().analyzed().children().apply(i).toString() for i in (0, 1))
+    joined = re.compile(r"_key#\d+ = _who#\d+")
+    assert joined.search(maybe) and not joined.search(others)
+    assert {r.event_id: r.reason for r in found.collect()} == {"e1": "user", "e2": None, "e3": None}
