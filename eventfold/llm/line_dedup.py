@@ -28,8 +28,6 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventfold.llm.tables import store
-
 MIN_WORDS = 22
 _UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
@@ -111,13 +109,12 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         return pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["start", "end", "from", "to", "digest"]))
 
-    every = store(documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-                           .select("doc_id", F.explode(split(F.col("text"))).alias("u"))
-                           .select("doc_id", "u.*"), "text-stretches")
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    repeated = store(every.groupBy("digest").agg(first, F.count(F.lit(1)).alias("times"))
-                          .where("times > 1").select(F.col("digest").alias("_digest"), "first"), "repeated-stretches")
-    later = (every.join(repeated, F.col("digest") == F.col("_digest"))
+    every = (documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+                      .select("doc_id", F.explode(split(F.col("text"))).alias("u"))
+                      .select("doc_id", "u.*"))
+    # read in order, each stretch learns where its like stands first, so that all are shuffled only once
+    alike = Window.partitionBy("digest").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
+    later = (every.withColumn("first", F.first(F.struct("doc_id", "start")).over(alike))
                   .where(F.struct("doc_id", "start") != F.col("first"))
                   .select("doc_id", "start", "end", "from", "to", F.col("first.doc_id").alias("first_doc_id")))
     in_document = Window.partitionBy("doc_id").orderBy("start", "end")

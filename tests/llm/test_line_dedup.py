@@ -77,3 +77,8 @@ def test_passages_without_spaces(documents):
     docs = documents([clause(30) + passage + clause(30), clause(25) + passage + clause(35)])
     [span] = line_dedup.repeated_spans(docs).collect()
     assert span["doc_id"] == 1 and span["words"] >= 45
+
+
+def test_stretches_are_shuffled_once(documents):
+    plan = line_dedup.repeated_spans(documents([prose(60, 7)] * 3))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("hashpartitioning(digest") == 1
