@@ -6,15 +6,16 @@ tables are static and joined by broadcast.
 
 ``stream_migrate_events``
     Normalises and ranks every arriving row exactly as the batch migration
-    does, and keeps, per event id, the best-ranked row seen so far in the
-    streaming state (a ``min_by`` aggregation on the shared rank key, update
-    mode).  Each micro-batch's changed events are upserted into the
-    canonical table, which is partitioned by a hash bucket of event_id so an
-    upsert rewrites only the buckets it touches (copy-on-write; no event is
-    ever stored twice).  Every replacement is also written to a change log
-    of (group, -1) / (group, +1) records, the input of the incremental
-    classification report.  Replaying a micro-batch after a stop rewrites
-    the same buckets with the same rows, so restarts neither lose nor repeat
+    does.  Of each micro-batch, the best row per event id is kept if it ranks
+    better than the stored one, and appended to the canonical table with its
+    rank.  Stored rows are never rewritten: a replaced one is listed by id and
+    batch, and :func:`canonical_table` leaves it out.  The list is written
+    before its replacement, so no event is ever present twice.  So a batch's cost grows
+    with its own rows; of the stored ones, it reads ids, ranks and groups only, and only
+    rows whose id occurs again are shuffled.  A change log of (group, count) records, negative for
+    replaced events, is the input of the incremental classification report.
+    A micro-batch sees only what earlier ones stored, so that replaying it after a
+    stop writes the same rows again, and restarts neither lose nor repeat
     events.
 
 ``stream_source_counts``
@@ -28,6 +29,7 @@ tables are static and joined by broadcast.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +37,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventfold.operators.contexts import FIRST_RULE
-from eventfold.operators.dedupe import rank_key
+from eventfold.operators.dedupe import dedupe_ranked, rank_key
+from eventfold.operators.keyfilter import key_filter, key_hash, repeated_keys, split_by_filter
 from eventfold.operators.normalize import build_base
-from eventfold.operators.rules import relation_plan
-from eventfold.plans.migrate import MigrationInputs, project_canonical, relations_frame
-from eventfold.sources.sinks import utc_date
+from eventfold.plans.migrate import MigrationInputs, project_canonical, stored_plan
+from eventfold.sources.sinks import utc_date, write_table
 
-DEFAULT_BUCKETS = 64
 GROUP_COLUMNS = ["source_relation", "original_event_name", "event"]
-CHANGE_SCHEMA = ("source_relation string, original_event_name string, event string, delta int, "
+CHANGE_SCHEMA = ("source_relation string, original_event_name string, event string, delta long, "
                  "batch_id long")
+# What a micro-batch reads of the stored events, and the list of replaced ones.
+STORED_SCHEMA = ("event_id string, rank_key struct<relation_rank: int, no_collector_time: boolean, "
+                 "collector_tstamp: timestamp, row_hash: long>, source_relation string, "
+                 "original_event_name string, event string, batch_id long")
+REPLACED_SCHEMA = ("event_id string, stored_in long, source_relation string, original_event_name string, "
+                   "event string, batch_id long")
 
 
 @dataclass(frozen=True)
@@ -90,76 +97,63 @@ def _run(query) -> None:
 
 # ---- canonical table upsert ------------------------------------------------
 class CanonicalUpsert:
-    """foreachBatch sink: replace changed events in the bucketed canonical table."""
-
-    def __init__(self, spark: SparkSession, inputs: MigrationInputs, table_path: str, work_dir: str,
-                 buckets: int = DEFAULT_BUCKETS, mode: str = FIRST_RULE):
-        self.spark, self.inputs, self.table_path = spark, inputs, table_path
-        self.work_dir, self.buckets, self.mode = work_dir, buckets, mode
-        self.plan = relation_plan(relations_frame(spark, inputs.relations), inputs.rules, inputs.spec)
-        self.buckets = self._stored_buckets(buckets)
-
-    def _stored_buckets(self, buckets: int) -> int:
-        """The bucket count the table was created with; a later count would leave rows in old buckets."""
-        path = f"{self.work_dir}/layout"
-        if not _complete(self.spark, path):
-            self.spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).first()["buckets"]
+    """foreachBatch sink: append the events that are new or rank better than the stored ones."""
+
+    def __init__(self, spark: SparkSession, inputs: MigrationInputs, plan: DataFrame, out_dir: str,
+                 mode: str = FIRST_RULE):
+        self.spark, self.inputs, self.plan = spark, inputs, plan
+        self.out_dir, self.mode = out_dir, mode
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        rows = batch.select("best.*")
-        enriched = rows.join(F.broadcast(self.plan.drop("relation_rank")), "source_relation", "left")
-        canonical = project_canonical(enriched, self.inputs.spec, self.mode).withColumn(
-            "id_bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int"))
-        # named by batch, so that a replay after a stop finds what was staged
-        stage = f"{self.work_dir}/staging/batch={batch_id}"
-        if _complete(spark, f"{stage}/merged"):
-            # the stop came while buckets were replaced: the table may lack some, the merged copy has all
-            self._replace_buckets(f"{stage}/merged")
-            return
-        canonical.write.mode("overwrite").parquet(f"{stage}/changed")
-        changed = spark.read.parquet(f"{stage}/changed")
-        touched = [r.id_bucket for r in changed.select("id_bucket").distinct().collect()]
-        if not touched:
-            _remove_own(spark, stage)
-            return
-        new_groups = changed.select(*GROUP_COLUMNS, F.lit(1).alias("delta"))
-        if _exists(spark, self.table_path):
-            current = spark.read.parquet(self.table_path).where(F.col("id_bucket").isin(touched))
-            ids = changed.select(F.col("event_id").alias("_id"))
-            replaced = current.join(ids, current["event_id"].eqNullSafe(ids["_id"]), "left_semi")
-            kept = current.join(ids, current["event_id"].eqNullSafe(ids["_id"]), "left_anti")
-            merged = kept.unionByName(changed)
-            old_groups = replaced.select(*GROUP_COLUMNS, F.lit(-1).alias("delta"))
-            changes = old_groups.unionByName(new_groups)
-        else:
-            merged, changes = changed, new_groups
-        change_path = f"{self.work_dir}/changes/batch_id={batch_id}"
+        spark, out = self.spark, self.out_dir
+        stage = f"{out}/staging/{uuid.uuid4().hex}"
+        ranks = self.plan.select("source_relation", "relation_rank")
+        arrived = write_table(batch, f"{stage}/arrived").join(ranks, "source_relation", "left")
+        stored = self._stored_before(batch_id)
+        ids = arrived.select("event_id").unionByName(stored.select("event_id"))
+        repeated = write_table(repeated_keys(ids, "event_id"), f"{stage}/repeated-ids")
+        several, single = split_by_filter(arrived, F.col("event_id"), repeated)
+        rivals, _ = split_by_filter(stored, F.col("event_id"), repeated)
+        # replaced copies are still among the rivals, but the current one ranks best
+        rivals = rivals.groupBy(F.col("event_id").alias("_id")).agg(
+            F.min(F.struct("rank_key", "batch_id", *GROUP_COLUMNS)).alias("_rival"))
+        best = dedupe_ranked(several)
+        best = best.withColumn("rank_key", rank_key(best))
+        met = best.join(rivals.hint("merge"), F.col("event_id").eqNullSafe(F.col("_id")), "left")
+        better = write_table(met.where(F.col("_rival").isNull() | (F.col("rank_key") < F.col("_rival.rank_key"))),
+                             f"{stage}/better")
+
+        replaced = write_table(
+            better.where(F.col("_rival").isNotNull()).select(
+                "event_id", F.col("_rival.batch_id").alias("stored_in"), *[f"_rival.{c}" for c in GROUP_COLUMNS]),
+            f"{out}/replaced/batch_id={batch_id}")
+        rows = better.drop("_id", "_rival").unionByName(single.withColumn("rank_key", rank_key(single)))
+        enriched = rows.drop("relation_rank").join(self.plan.drop("relation_rank"), "source_relation", "left")
+        added = write_table(project_canonical(enriched, self.inputs.spec, self.mode, ("rank_key",)),
+                            f"{out}/events/batch_id={batch_id}")
+
+        change_path = f"{out}/changes/batch_id={batch_id}"
         if not _complete(spark, change_path):
-            changes.write.mode("overwrite").parquet(change_path)
-        merged.write.mode("overwrite").parquet(f"{stage}/merged")
-        self._replace_buckets(f"{stage}/merged")
+            signed = added.select(*GROUP_COLUMNS, F.lit(1).alias("delta")).unionByName(
+                replaced.select(*GROUP_COLUMNS, F.lit(-1).alias("delta")))
+            write_table(signed.withColumn("delta", F.col("delta").cast("long")), change_path)
         _remove_own(spark, stage)
 
-    def _replace_buckets(self, merged: str) -> None:
-        (self.spark.read.parquet(merged).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(self.table_path))
+    def _stored_before(self, batch_id: int) -> DataFrame:
+        """Id, rank and group of all events that earlier micro-batches stored."""
+        path = f"{self.out_dir}/events"
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def stream_migrate_events(spark: SparkSession, inputs: MigrationInputs, landings: list[Landing],
-                          out_dir: str, *, max_files: int | None = None, buckets: int = DEFAULT_BUCKETS,
-                          mode: str = FIRST_RULE) -> DataFrame:
+                          out_dir: str, *, max_files: int | None = None, mode: str = FIRST_RULE) -> DataFrame:
     """Run the streaming migration over everything landed so far; return the canonical table."""
     frames = {lnd.relation: _stream(spark, lnd, max_files) for lnd in landings}
     base = build_base(frames, inputs.spec)
-    ranks = relation_plan(relations_frame(spark, inputs.relations), inputs.rules, inputs.spec).select(
-        "source_relation", "relation_rank")
-    ranked = base.join(F.broadcast(ranks), "source_relation", "left")
-    row = F.struct(*[F.col(c) for c in base.columns])
-    best = ranked.groupBy("event_id").agg(F.min_by(row, rank_key(ranked)).alias("best"))
-    sink = CanonicalUpsert(spark, inputs, f"{out_dir}/events", out_dir, buckets, mode)
-    query = (best.writeStream.outputMode("update").foreachBatch(sink)
+    plan = stored_plan(spark, base, inputs.rules, inputs.spec, inputs.relations)
+    query = (base.writeStream.foreachBatch(CanonicalUpsert(spark, inputs, plan, out_dir, mode))
                  .option("checkpointLocation", f"{out_dir}/checkpoints/migrate")
                  .trigger(availableNow=True).start())
     _run(query)
@@ -167,8 +161,13 @@ def stream_migrate_events(spark: SparkSession, inputs: MigrationInputs, landings
 
 
 def canonical_table(spark: SparkSession, out_dir: str, inputs: MigrationInputs) -> DataFrame:
-    """The streamed canonical table in canonical column order."""
-    return spark.read.parquet(f"{out_dir}/events").select(*inputs.spec.final_columns)
+    """The streamed canonical table in canonical column order, without replaced events."""
+    events = spark.read.parquet(f"{out_dir}/events")
+    replaced = spark.read.schema(REPLACED_SCHEMA).parquet(f"{out_dir}/replaced").select(
+        F.col("event_id").alias("_id"), "stored_in")
+    listed, others = split_by_filter(events, F.col("event_id"), key_filter(replaced.select(key_hash(F.col("_id")))))
+    gone = F.col("event_id").eqNullSafe(F.col("_id")) & (F.col("batch_id") == F.col("stored_in"))
+    return listed.join(replaced, gone, "left_anti").unionByName(others).select(*inputs.spec.final_columns)
 
 
 def stream_classification_counts(spark: SparkSession, out_dir: str) -> DataFrame:
