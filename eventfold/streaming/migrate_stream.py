@@ -136,7 +136,7 @@ class CanonicalUpsert:
         if not _complete(spark, change_path):
             signed = added.select(*GROUP_COLUMNS, F.lit(1).alias("delta")).unionByName(
                 replaced.select(*GROUP_COLUMNS, F.lit(-1).alias("delta")))
-            write_table(signed.withColumn("delta", F.col("delta").cast("long")), change_path)
+            write_table(signed.groupBy(*GROUP_COLUMNS).agg(F.sum("delta").alias("delta")), change_path)
         _remove_own(spark, stage)
 
     def _stored_before(self, batch_id: int) -> DataFrame:

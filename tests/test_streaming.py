@@ -43,3 +43,5 @@ def test_later_batches_leave_stored_events_and_a_replay_changes_nothing(spark, s
     sink(build_base(halves[1], inputs.spec), 1)
     assert _same(migrate_stream.canonical_table(spark, out, inputs), whole)
     assert _same(migrate_stream.stream_classification_counts(spark, out), jobs.report_classification(spark, sf0001))
+    changes = spark.read.parquet(f"{out}/changes")
+    assert changes.count() == changes.select("batch_id", *migrate_stream.GROUP_COLUMNS).distinct().count()
