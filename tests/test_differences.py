@@ -1,8 +1,11 @@
-"""Comparing builds shuffles only the rows that may differ.  All event rows are made up."""
+"""Comparing builds and rebuilding days shuffle only the rows that they concern.  All event rows are made up."""
+
+from datetime import datetime, timedelta
 
 import pytest
 
 from eventfold.operators.compare import compare_builds
+from eventfold.plans.migrate import rows_of_days
 
 
 @pytest.fixture
@@ -28,3 +31,13 @@ def test_only_rows_that_may_differ_are_shuffled_by_a_comparison(spark, nothing_b
     assert {(r[0], r[1], tuple(r[2])) for r in diff.collect()} == {
         ("7", "changed", ("name",)), ("8", "changed", ("n", "name")), (None, "changed", ("n",)),
         ("gone", "removed", ()), ("new", "added", ())}
+
+
+def test_rows_of_other_days_are_not_shuffled_by_a_rebuild(spark, nothing_broadcast_by_size):
+    start = datetime(2024, 3, 1, 12)
+    rows = [(str(i), start + timedelta(days=i), i) for i in range(100)]
+    rows += [("3", start + timedelta(days=50), 100), (None, start + timedelta(days=3), 101), (None, None, 102)]
+    base = spark.createDataFrame(rows, "event_id string, derived_tstamp timestamp, row int")
+    found = rows_of_days(spark, base, ["2024-03-04", "2024-03-05"])
+    assert sorted(r["row"] for r in found.collect()) == [3, 4, 100, 101, 102]
+    assert "getbit" in shuffled_by(found, "event_id")[0]
